@@ -11,6 +11,10 @@ cheap passes:
    than groups + partitions); a running sum over partitions gives each group's offset.
 
 A row's number is then its offset plus its place within the partition.
+
+The ids describe physical partitions, so they are computed once and checkpointed (to the
+session's ``spark.checkpoint.dir``) before the two passes read them: adaptive execution may
+otherwise re-plan how a second read of the same shuffle is split, and the passes would disagree.
 """
 
 from __future__ import annotations
@@ -18,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.session import scratch_root
+
 _PID, _MID = "_seq_pid", "_seq_mid"
 
 
@@ -30,10 +36,12 @@ def numbered(df: DataFrame, order: list[Column], by: list[str] | None = None,
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(b) for b in by] + list(order)
+    scratch_root(spark)
     ranged = (df.repartitionByRange(n_parts, *keys)
               .sortWithinPartitions(*keys)
               .withColumn(_PID, F.spark_partition_id())
-              .withColumn(_MID, F.monotonically_increasing_id()))
+              .withColumn(_MID, F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     blocks = ranged.groupBy(_PID, *by).agg(F.min(_MID).alias("_first"), F.count(F.lit(1)).alias("_rows"))
     w = Window.partitionBy(*by).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_rows").over(w), F.lit(0)))

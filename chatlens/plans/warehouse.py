@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatlens.functions import polarity as P
 from chatlens.functions.keys import DEFAULT_SALT
 from chatlens.operators import gold, quality, reports, scoring, silver
+from chatlens.plans.publish import save_table
 from chatlens.tables import read_table
 
 
@@ -72,38 +73,42 @@ def warehouse_for(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT)
 # --- Silver and Gold as jobs ------------------------------------------------------------
 
 def silver_chat_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).silver_chat
+    return save_table(warehouse_for(spark, base_dir).silver_chat, "silver_chat")
 
 
 def silver_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return silver.silver_viewers(read_table(spark, base_dir, "viewer_beats"))
+    return save_table(silver.silver_viewers(read_table(spark, base_dir, "viewer_beats")), "silver_viewers")
 
 
 def dim_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).dim_channel
+    return save_table(warehouse_for(spark, base_dir).dim_channel, "dim_channel")
 
 
 def dim_user_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).dim_user
+    return save_table(warehouse_for(spark, base_dir).dim_user, "dim_user")
 
 
 def dim_date_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).dim_date
+    return save_table(warehouse_for(spark, base_dir).dim_date, "dim_date")
 
 
 def dim_game_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return gold.dim_game(silver.silver_viewers(read_table(spark, base_dir, "viewer_beats")))
+    return save_table(gold.dim_game(silver.silver_viewers(read_table(spark, base_dir, "viewer_beats"))), "dim_game")
 
 
 def fact_message_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).fact_message
+    return save_table(warehouse_for(spark, base_dir).fact_message, "fact_message")
 
 
 def fact_event_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return warehouse_for(spark, base_dir).fact_event
+    return save_table(warehouse_for(spark, base_dir).fact_event, "fact_event")
 
 
 def fact_viewer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return save_table(_fact_viewer(spark, base_dir), "fact_viewer")
+
+
+def _fact_viewer(spark: SparkSession, base_dir: str) -> DataFrame:
     return gold.fact_viewer(silver.silver_viewers(read_table(spark, base_dir, "viewer_beats")))
 
 
@@ -176,7 +181,7 @@ def report_raids_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_peak_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.report_peak_viewers(fact_viewer_job(spark, base_dir))
+    return reports.report_peak_viewers(_fact_viewer(spark, base_dir))
 
 
 def report_daily_dense_job(spark: SparkSession, base_dir: str) -> DataFrame:
