@@ -121,7 +121,7 @@ def report_raid_ranks(raids: DataFrame) -> DataFrame:
     ranked = numbered(raids, [F.desc_nulls_first("incoming_viewers"), F.asc_nulls_first("channel")], out="n")
     return ranked.select(
         F.col("n").cast("int").alias("n"),
-        F.concat(F.coalesce(F.col("channel"), F.lit("")), F.lit(" #"), F.col("n").cast("string")).alias("label"),
+        F.concat(F.col("channel"), F.lit(" #"), F.col("n").cast("string")).alias("label"),
         "incoming_viewers",
     )
 
