@@ -84,10 +84,13 @@ def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame) -> Lexicons
 
 
 def tokens(text: Column) -> Column:
-    """Whitespace tokens with surrounding punctuation trimmed; empty tokens dropped."""
-    raw = F.split(F.trim(F.coalesce(text, F.lit(""))), r"\s+")
-    trimmed = F.transform(raw, lambda t: F.regexp_replace(t, r"^\p{Punct}+|\p{Punct}+$", ""))
-    return F.filter(trimmed, lambda t: t != "")
+    """Whitespace tokens with surrounding punctuation trimmed; empty tokens dropped.
+
+    The trim is one regex pass over the message rather than one per token.
+    """
+    body = F.trim(F.coalesce(text, F.lit("")))
+    trimmed = F.regexp_replace(body, r"(^|\s)\p{Punct}+|\p{Punct}+(?=\s|$)", "$1")
+    return F.filter(F.split(trimmed, r"\s+"), lambda t: t != "")
 
 
 def _is_upper(t: Column) -> Column:
@@ -95,58 +98,71 @@ def _is_upper(t: Column) -> Column:
 
 
 def token_entries(toks: Column, words: Column) -> Column:
-    """Each token with its lexicon entry (null when the token is not in the lexicon)."""
-    return F.transform(toks, lambda t: F.struct(
-        t.alias("w"), F.try_element_at(words, F.lower(t)).alias("e")))
+    """Each token with its lexicon kind and valence (null when not in the lexicon) and whether
+    it is written in capitals."""
+    def entry(t: Column) -> Column:
+        e = F.try_element_at(words, F.lower(t))
+        return F.struct(e["kind"].alias("kind"), e["valence"].alias("valence"), _is_upper(t).alias("caps"))
+    return F.transform(toks, entry)
 
 
-def compound_from_entries(text: Column, toks: Column, entries: Column) -> Column:
-    """Compound polarity in [-1, 1], rounded to 4 places, from precomputed token entries.
+def caps_differ(entries: Column) -> Column:
+    """True when some but not all tokens are in capitals."""
+    n_caps = F.size(F.filter(entries, lambda x: x["caps"]))
+    return (n_caps > 0) & (n_caps < F.size(entries))
+
+
+def first_but(toks: Column) -> Column:
+    """1-based position of the first token 'but' (any case), 0 if none."""
+    return F.array_position(F.transform(toks, F.lower), F.lit("but"))
 
-    ``toks`` and ``entries`` should be columns (not inline expressions): the per-token rule
-    looks back up to three positions, and a column keeps that look-back from recomputing them.
-    """
-    body = F.coalesce(text, F.lit(""))
-    n_caps = F.size(F.filter(toks, _is_upper))
-    cap_diff = (n_caps > 0) & (n_caps < F.size(toks))
-    but_at = F.array_position(F.transform(toks, F.lower), F.lit("but"))  # 1-based, 0 if none
 
+def token_valences(entries: Column, cap_diff: Column, but_at: Column) -> Column:
+    """Per-token valence after capitals, degree words, negation and contrast.
+
+    ``entries``, ``cap_diff`` and ``but_at`` should be columns, so the per-token look-back reads
+    them rather than recomputing whole-message expressions for every token.
+    """
     def kind_at(i: Column) -> Column:
-        return F.get(entries, i)["e"]["kind"]
+        return F.get(entries, i)["kind"]
 
     def val_at(i: Column) -> Column:
-        return F.get(entries, i)["e"]["valence"]
+        return F.get(entries, i)["valence"]
 
     def valence(x: Column, i: Column) -> Column:
-        base = F.when(x["e"]["kind"] == "word", x["e"]["valence"]).otherwise(F.lit(0.0))
+        is_word = x["kind"] == "word"
+        base = F.when(is_word, x["valence"]).otherwise(F.lit(0.0))
         sign = F.signum(base)
-        base = base + F.when(cap_diff & _is_upper(x["w"]), sign * CAPS_BOOST).otherwise(0.0)
+        base = base + F.when(cap_diff & x["caps"], sign * CAPS_BOOST).otherwise(0.0)
         for k, decay in enumerate(DEGREE_DECAY, start=1):
             j = i - k
-            degree = F.when(
-                (j >= 0) & kind_at(j).isin("booster", "dampener"), val_at(j) * decay
-            ).otherwise(0.0)
+            degree = F.when(kind_at(j).isin("booster", "dampener"), val_at(j) * decay).otherwise(0.0)
             base = base + sign * degree
         for k in (1, 2, 3):
             j = i - k
-            base = base * F.when((j >= 0) & (kind_at(j) == "negator"), val_at(j)).otherwise(1.0)
+            base = base * F.when(kind_at(j) == "negator", val_at(j)).otherwise(1.0)
         weight = (F.when(but_at == 0, 1.0)
                   .when(i + 1 < but_at, BUT_BEFORE)
                   .when(i + 1 > but_at, BUT_AFTER)
                   .otherwise(1.0))
-        return base * weight
+        return F.when(is_word, base * weight).otherwise(0.0)
+
+    return F.transform(entries, valence)
 
-    per_token = F.transform(entries, valence)
-    total = F.aggregate(per_token, F.lit(0.0), lambda acc, v: acc + v)
-    n_excl = F.char_length(body) - F.char_length(F.regexp_replace(body, "!", ""))
-    n_quest = F.char_length(body) - F.char_length(F.regexp_replace(body, r"\?", ""))
+
+def compound(text: Column, valences: Column) -> Column:
+    """Sum of token valences with punctuation emphasis, normalised to [-1, 1], 4 places."""
+    body = F.coalesce(text, F.lit(""))
+    total = F.aggregate(valences, F.lit(0.0), lambda acc, v: acc + v)
+    n_excl = F.char_length(body) - F.char_length(F.translate(body, "!", ""))
+    n_quest = F.char_length(body) - F.char_length(F.translate(body, "?", ""))
     amp = (F.least(n_excl, F.lit(EXCLAIM_MAX)) * EXCLAIM_STEP
            + F.when(n_quest > 3, QUESTION_MANY)
            .when(n_quest > 1, n_quest * QUESTION_STEP)
            .otherwise(0.0))
     total = total + F.signum(total) * amp
-    compound = total / F.sqrt(total * total + NORMALIZE_ALPHA)
-    return F.round(F.least(F.greatest(compound, F.lit(-1.0)), F.lit(1.0)), 4)
+    value = total / F.sqrt(total * total + NORMALIZE_ALPHA)
+    return F.round(F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)), 4)
 
 
 def known_emote_weights(names: Column, emotes: Column) -> Column:

@@ -13,6 +13,7 @@ from chatlens.functions import emotes as E
 from chatlens.functions import polarity as P
 
 _TOK, _ENT, _NAMES, _TEXT_SCORE, _EMOTE_SCORE = "_tok", "_ent", "_names", "_text_score", "_emote_score"
+_BUT, _CAPS, _VALS = "_but", "_caps", "_vals"
 
 
 def with_score_parts(df: DataFrame, lex: P.Lexicons, text: str = "text", emotes: str = "emotes") -> DataFrame:
@@ -20,11 +21,14 @@ def with_score_parts(df: DataFrame, lex: P.Lexicons, text: str = "text", emotes:
     staged = (df
               .withColumn(_NAMES, E.emote_names(F.col(text), F.col(emotes)))
               .withColumn(_TOK, P.tokens(F.col(text))))
-    staged = staged.withColumn(_ENT, P.token_entries(F.col(_TOK), lex.words))
+    staged = (staged.withColumn(_ENT, P.token_entries(F.col(_TOK), lex.words))
+              .withColumn(_BUT, P.first_but(F.col(_TOK))))
+    staged = staged.withColumn(_CAPS, P.caps_differ(F.col(_ENT)))
+    staged = staged.withColumn(_VALS, P.token_valences(F.col(_ENT), F.col(_CAPS), F.col(_BUT)))
     return (staged
-            .withColumn(_TEXT_SCORE, P.compound_from_entries(F.col(text), F.col(_TOK), F.col(_ENT)))
+            .withColumn(_TEXT_SCORE, P.compound(F.col(text), F.col(_VALS)))
             .withColumn(_EMOTE_SCORE, P.emote_polarity(F.col(_NAMES), lex.emotes))
-            .drop(_TOK, _ENT))
+            .drop(_TOK, _ENT, _BUT, _CAPS, _VALS))
 
 
 def score_chat(chat: DataFrame, lex: P.Lexicons, text: str = "text", emotes: str = "emotes",

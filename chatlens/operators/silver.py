@@ -35,27 +35,47 @@ def dedup_chat(chat: DataFrame, key: list[str] | None = None, prefer: str = "cha
     return kept.select(*[F.col(c) if c in key else F.col(f"m.p.{c}").alias(c) for c in cols])
 
 
-def silver_chat(chat: DataFrame, lex=None, salt: str = K.DEFAULT_SALT) -> DataFrame:
-    """Cleaned chat: non-null text (empty kept), deduplicated, user id replaced by a salted key,
-    display name dropped, UTC date added. ``event_info`` stays JSON text.
+SILVER_CHAT_COLUMNS = ["ts", "channel", "room_id", "msg_type", "user_key", "text", "emotes", "is_sub", "is_mod",
+                       "bits", "event_info", "sentiment_score", "dt"]
 
-    ``chat`` is either scored chat (has ``sentiment_score``) or raw chat with ``lex`` given, in
-    which case rows are scored after deduplication. The score depends only on text and tag,
-    which are equal within a duplicate group, so both orders keep the same rows; scoring last
-    also lets queries that never read the score skip it entirely.
-    """
+
+def silver_rows(chat: DataFrame, salt: str = K.DEFAULT_SALT) -> DataFrame:
+    """Silver rows without requiring a score: non-null text (empty kept), deduplicated, user
+    id replaced by a salted key, display name dropped, UTC date added. A ``sentiment_score``
+    column of the input is carried along."""
     kept = dedup_chat(chat.where(F.col("text").isNotNull()))
-    if lex is not None:
-        from chatlens.operators.scoring import score_chat
-        kept = score_chat(kept, lex)
+    extra = ["sentiment_score"] if "sentiment_score" in kept.columns else []
     return kept.select(
         "ts", "channel", "room_id", "msg_type",
         K.pseudonymize(F.col("user_id"), salt).alias("user_key"),
-        "text", "emotes", "is_sub", "is_mod", "bits", "event_info", "sentiment_score",
+        "text", "emotes", "is_sub", "is_mod", "bits", "event_info", *extra,
         K.epoch_to_date(F.col("ts")).alias("dt"),
     )
 
 
+def with_score(rows: DataFrame, lex=None) -> DataFrame:
+    """Silver rows with ``sentiment_score``: kept if present, else computed with ``lex``.
+
+    The score depends only on text and tag, which are equal within a duplicate group, so
+    scoring after deduplication keeps the same rows as scoring first; it also lets a query
+    that filters (to messages, say) or never reads the score skip most of the work.
+    """
+    if "sentiment_score" in rows.columns:
+        return rows
+    if lex is None:
+        raise ValueError("unscored chat needs lexicons")
+    from chatlens.operators.scoring import score_chat
+    return score_chat(rows, lex)
+
+
+def silver_chat(chat: DataFrame, lex=None, salt: str = K.DEFAULT_SALT) -> DataFrame:
+    """Cleaned chat: :func:`silver_rows` plus the message score, in table column order.
+
+    ``chat`` is either scored chat (has ``sentiment_score``) or raw chat with ``lex`` given.
+    """
+    return with_score(silver_rows(chat, salt), lex).select(*SILVER_CHAT_COLUMNS)
+
+
 def silver_viewers(viewers: DataFrame) -> DataFrame:
     """Heartbeats with a count (zero kept), repeats kept, plus the UTC date."""
     return viewers.where(F.col("viewer_count").isNotNull()).select(

@@ -66,7 +66,7 @@ def table_counts(w: Warehouse) -> DataFrame:
 def materialize_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the two Silver and seven Gold tables from raw chat (scored) and heartbeats."""
     inputs = load_inputs(spark, base_dir)
-    stored = save_warehouse(build_warehouse(inputs.chat, inputs.viewers, inputs.lex))
+    stored = save_warehouse(build_warehouse(inputs.chat, inputs.viewers, inputs.lex, reuse=True))
     return table_counts(stored)
 
 
@@ -101,7 +101,8 @@ def nightly_warehouse_build(spark: SparkSession, base_dir: str, root: str,
     Returns the check results (over the stored tables) and whether the snapshot was published.
     """
     inputs = load_inputs(spark, base_dir)
-    scored = sinks.overwrite_parquet(scoring.score_chat(inputs.chat, inputs.lex), f"{root}/scored_chat")
+    scored = sinks.overwrite_parquet(scoring.score_chat(inputs.chat, inputs.lex),
+                                     f"{root}/scored_chat")
     stored = save_warehouse(build_warehouse(scored, inputs.viewers, None), root)
     checks = save_table(quality.quality_report(stored.star()), "quality_report", root)
     published = publish_snapshot(checks, snapshot_of(stored, note), f"{root}/snapshot")
@@ -116,7 +117,7 @@ def nightly_warehouse_build_job(spark: SparkSession, base_dir: str) -> DataFrame
 def export_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the snapshot; publish it under the scratch root only if the checks pass."""
     inputs = load_inputs(spark, base_dir)
-    w = build_warehouse(inputs.chat, inputs.viewers, inputs.lex)
+    w = build_warehouse(inputs.chat, inputs.viewers, inputs.lex, reuse=True)
     snap = snapshot_of(w, "offline dashboard snapshot")
     publish_snapshot(quality.quality_report(w.star()), snap, run_folder(spark, "snapshot"))
     return snap

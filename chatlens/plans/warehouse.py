@@ -10,6 +10,7 @@ from chatlens.functions import polarity as P
 from chatlens.functions.keys import DEFAULT_SALT
 from chatlens.operators import gold, quality, reports, scoring, silver
 from chatlens.plans.publish import save_table
+from chatlens.session import scratch_root
 from chatlens.tables import read_table
 
 
@@ -48,26 +49,40 @@ class Warehouse:
 
 
 def build_warehouse(chat: DataFrame, viewers: DataFrame, lex: P.Lexicons | None,
-                    salt: str = DEFAULT_SALT) -> Warehouse:
-    """Lazy Silver and Gold frames over raw chat (scored after dedup) or scored chat (lex None)."""
-    sc = silver.silver_chat(chat, lex, salt)
+                    salt: str = DEFAULT_SALT, reuse: bool = False) -> Warehouse:
+    """Lazy Silver and Gold frames over raw chat (with ``lex``) or scored chat.
+
+    With ``reuse``, the deduplicated Silver rows are checkpointed once (to the session's
+    ``spark.checkpoint.dir``) and every Gold table reads them, instead of each branch of a
+    multi-table query repeating the dedup shuffle. Scores are computed only where read.
+    """
+    rows = silver.silver_rows(chat, salt)
+    if reuse:
+        scratch_root(chat.sparkSession)
+        rows = rows.checkpoint(eager=True)
+    scored = silver.with_score(rows, lex)
     sv = silver.silver_viewers(viewers)
     return Warehouse(
-        silver_chat=sc,
+        silver_chat=scored.select(*silver.SILVER_CHAT_COLUMNS),
         silver_viewers=sv,
-        dim_channel=gold.dim_channel(sc),
-        dim_user=gold.dim_user(sc),
-        dim_date=gold.dim_date(sc),
+        dim_channel=gold.dim_channel(rows),
+        dim_user=gold.dim_user(rows),
+        dim_date=gold.dim_date(rows),
         dim_game=gold.dim_game(sv),
-        fact_message=gold.fact_message(sc),
-        fact_event=gold.fact_event(sc),
+        fact_message=gold.fact_message(scored),
+        fact_event=gold.fact_event(rows),
         fact_viewer=gold.fact_viewer(sv),
     )
 
 
-def warehouse_for(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT) -> Warehouse:
+def warehouse_for(spark: SparkSession, base_dir: str, salt: str = DEFAULT_SALT, reuse: bool = False) -> Warehouse:
     inputs = load_inputs(spark, base_dir)
-    return build_warehouse(inputs.chat, inputs.viewers, inputs.lex, salt)
+    return build_warehouse(inputs.chat, inputs.viewers, inputs.lex, salt, reuse)
+
+
+def shared(spark: SparkSession, base_dir: str) -> Warehouse:
+    """The warehouse for queries that read several Gold tables (Silver rows computed once)."""
+    return warehouse_for(spark, base_dir, reuse=True)
 
 
 # --- Silver and Gold as jobs ------------------------------------------------------------
@@ -156,27 +171,27 @@ def sentiment_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- Reports ---------------------------------------------------------------------------
 
 def report_kpis_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_kpis(w.fact_message, w.fact_event, w.dim_user, w.dim_channel, w.dim_date)
 
 
 def report_by_channel_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_by_channel(w.fact_message, w.dim_channel)
 
 
 def report_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_daily(w.fact_message, w.dim_channel)
 
 
 def report_revenue_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_revenue(w.fact_event, w.dim_channel)
 
 
 def report_raids_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_raids(w.fact_event, w.dim_channel)
 
 
@@ -185,17 +200,17 @@ def report_peak_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def report_daily_dense_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_daily_dense(reports.report_daily(w.fact_message, w.dim_channel))
 
 
 def report_raid_ranks_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.report_raid_ranks(reports.report_raids(w.fact_event, w.dim_channel))
 
 
 def channel_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.channel_scorecard(
         reports.report_by_channel(w.fact_message, w.dim_channel),
         reports.report_revenue(w.fact_event, w.dim_channel),
@@ -205,7 +220,7 @@ def channel_scorecard_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_channel_users_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    w = warehouse_for(spark, base_dir)
+    w = shared(spark, base_dir)
     return reports.approx_channel_users(w.fact_message, w.dim_channel)
 
 
@@ -220,16 +235,16 @@ def approx_top_emotes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- Data checks -----------------------------------------------------------------------
 
 def check_unique_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_unique(warehouse_for(spark, base_dir).star())
+    return quality.check_unique(shared(spark, base_dir).star())
 
 
 def check_not_null_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_not_null(warehouse_for(spark, base_dir).star())
+    return quality.check_not_null(shared(spark, base_dir).star())
 
 
 def check_relationships_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.check_relationships(warehouse_for(spark, base_dir).star())
+    return quality.check_relationships(shared(spark, base_dir).star())
 
 
 def quality_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return quality.quality_report(warehouse_for(spark, base_dir).star())
+    return quality.quality_report(shared(spark, base_dir).star())

@@ -21,10 +21,32 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet`` with its declared schema."""
+# Tables that grow with the data; the lexicons are small fixed parameter tables.
+GROWING = {"chat_log", "viewer_beats", "stream_records", "metric_items", "landing_lines"}
+
+
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    A small dataset can arrive as one file with one row group, which Spark cannot split, so
+    every narrow step after the scan would run in a single task. A large scan has far more
+    splits than cores and is returned unchanged. Only call this on a plain scan: counting the
+    partitions of a plan with a shuffle would run that shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet`` with its declared schema (growing tables spread over
+    the cores when the scan is too coarse, see :func:`spread_scan`)."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    df = reader.parquet(table_path(base_dir, name))
+    if spread and name in GROWING:
+        df = spread_scan(df)
+    return df
