@@ -30,7 +30,7 @@ def sequence_heartbeats(beats: DataFrame, channels: list[str] | None = None) ->
     else:
         spark = beats.sparkSession
         idx = spark.createDataFrame([(c, i) for i, c in enumerate(channels)], "channel string, list_idx int")
-    return seq.drop("_t").join(F.broadcast(idx), "channel")
+    return seq.drop("_t").join(idx, "channel")
 
 
 def channel_sizes(seq: DataFrame) -> DataFrame:

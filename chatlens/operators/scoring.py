@@ -76,6 +76,13 @@ def blend_sentiment(chat: DataFrame, lex: P.Lexicons) -> DataFrame:
     )
 
 
+def text_polarity(chat: DataFrame, lex: P.Lexicons) -> DataFrame:
+    """One row per distinct text (null included): its rule-based polarity in [-1, 1]."""
+    texts = chat.select("text").distinct().withColumn("emotes", F.lit(None).cast("string"))
+    parts = with_score_parts(texts, lex)
+    return parts.select("text", F.col(_TEXT_SCORE).alias("polarity"))
+
+
 def sentiment_label(metric_items: DataFrame) -> DataFrame:
     """Per store write: its mean sentiment and the pos / neg / neu label (null stays null)."""
     return metric_items.select("write_seq", "avg_sentiment",

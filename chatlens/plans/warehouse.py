@@ -159,6 +159,11 @@ def blend_sentiment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scoring.blend_sentiment(inputs.chat, inputs.lex)
 
 
+def text_polarity_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = load_inputs(spark, base_dir)
+    return scoring.text_polarity(inputs.chat, inputs.lex)
+
+
 def score_chat_job(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = load_inputs(spark, base_dir)
     return scoring.score_chat(inputs.chat, inputs.lex)

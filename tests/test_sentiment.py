@@ -114,3 +114,12 @@ def test_scoring_plan_has_no_python(spark):
     df = spark.createDataFrame([("good", "")], "text string, emotes string")
     plan = scoring.score_chat(df, lex)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_text_polarity_is_per_distinct_text(spark):
+    lex = make_lexicons(spark)
+    df = spark.createDataFrame([("good", "1:0-3"), ("good", ""), (None, None), ("worst", "")],
+                               "text string, emotes string")
+    rows = {r["text"]: r["polarity"] for r in scoring.text_polarity(df, lex).collect()}
+    assert set(rows) == {"good", None, "worst"}
+    assert rows["good"] > 0 > rows["worst"] and rows[None] == 0.0
