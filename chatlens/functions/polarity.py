@@ -6,9 +6,9 @@ Gilbert (ICWSM 2014), driven by a word lexicon given as a table of
 ``negator``. Every step is an array expression evaluated per row in the JVM, so scoring needs
 no shuffle and works the same on a stream.
 
-The lexicons are small, fixed parameter tables. They are turned into map literals after a
-size check; a lexicon beyond the bound is refused with a clear error rather than shipped
-into every task.
+The lexicons are normally small, fixed parameter tables. Below a size bound they become map
+literals carried in the plan; beyond it they stay tables and are looked up with a join (see
+:mod:`chatlens.operators.lookup`), so a large lexicon is never shipped whole into every task.
 """
 
 from __future__ import annotations
@@ -34,28 +34,40 @@ POS_BOUND, NEG_BOUND = 0.05, -0.05
 
 @dataclass(frozen=True)
 class Lexicons:
-    """Map literals for scoring; build with :func:`load_lexicons`."""
+    """Lexicons for scoring; build with :func:`load_lexicons`.
+
+    Each lexicon is either a map literal (small) or a lookup table (large), never both.
+    """
+
+    words: Column | None = None          # map<string, struct<valence: double, kind: string>>
+    emotes: Column | None = None         # map<string, double>
+    word_table: DataFrame | None = None  # _key = lower(token), _val = struct<kind, valence>
+    emote_table: DataFrame | None = None  # _key = name, _val = weight
+
+
+def _bounded_rows(df: DataFrame, limit: int) -> list | None:
+    """The rows of ``df`` if there are at most ``limit`` of them, else None."""
+    rows = df.limit(limit + 1).collect()
+    return rows if len(rows) <= limit else None
 
-    words: Column   # map<string, struct<valence: double, kind: string>>
-    emotes: Column  # map<string, double>
 
+def _word_entries(word_lexicon: DataFrame) -> DataFrame:
+    """One entry per lower-cased token (the smallest (kind, valence) if a token repeats)."""
+    return (word_lexicon.where(F.col("token").isNotNull())
+            .groupBy(F.lower("token").alias("token"))
+            .agg(F.min(F.struct("kind", "valence")).alias("e")))
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_LEXICON_ENTRIES + 1).collect()
-    if len(rows) > MAX_LEXICON_ENTRIES:
-        raise ValueError(
-            f"{what} has more than {MAX_LEXICON_ENTRIES} entries; it is meant to be a small "
-            "parameter table"
-        )
-    return rows
 
+def _emote_entries(emote_lexicon: DataFrame) -> DataFrame:
+    return (emote_lexicon.where(F.col("name").isNotNull() & F.col("weight").isNotNull())
+            .groupBy("name").agg(F.min("weight").alias("weight")))
 
-def word_map(word_lexicon: DataFrame) -> Column:
-    """Map literal ``lower(token) -> (valence, kind)``; the first row wins per token."""
-    distinct = (word_lexicon.where(F.col("token").isNotNull())
-                .groupBy(F.lower("token").alias("token"))
-                .agg(F.min(F.struct("kind", "valence")).alias("e")))
-    rows = sorted(_bounded_rows(distinct, "word lexicon"), key=lambda r: r["token"])
+
+def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
+    """Map literal ``lower(token) -> (valence, kind)``."""
+    if rows is None:
+        rows = _word_entries(word_lexicon).collect()
+    rows = sorted(rows, key=lambda r: r["token"])
     if not rows:
         return F.create_map().cast("map<string,struct<valence:double,kind:string>>")
     keys = F.array(*[F.lit(r["token"]) for r in rows])
@@ -67,11 +79,11 @@ def word_map(word_lexicon: DataFrame) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def emote_map(emote_lexicon: DataFrame) -> Column:
+def emote_map(emote_lexicon: DataFrame, rows: list | None = None) -> Column:
     """Map literal ``name -> weight``; names are case-sensitive."""
-    distinct = (emote_lexicon.where(F.col("name").isNotNull() & F.col("weight").isNotNull())
-                .groupBy("name").agg(F.min("weight").alias("weight")))
-    rows = sorted(_bounded_rows(distinct, "emote lexicon"), key=lambda r: r["name"])
+    if rows is None:
+        rows = _emote_entries(emote_lexicon).collect()
+    rows = sorted(rows, key=lambda r: r["name"])
     if not rows:
         return F.create_map().cast("map<string,double>")
     keys = F.array(*[F.lit(r["name"]) for r in rows])
@@ -79,8 +91,22 @@ def emote_map(emote_lexicon: DataFrame) -> Column:
     return F.map_from_arrays(keys, values)
 
 
-def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame) -> Lexicons:
-    return Lexicons(words=word_map(word_lexicon), emotes=emote_map(emote_lexicon))
+def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame,
+                  max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicons:
+    """Map literals for lexicons of at most ``max_entries`` entries, lookup tables otherwise."""
+    words = _word_entries(word_lexicon)
+    word_rows = _bounded_rows(words, max_entries)
+    emotes = _emote_entries(emote_lexicon)
+    emote_rows = _bounded_rows(emotes, max_entries)
+    return Lexicons(
+        words=word_map(word_lexicon, word_rows) if word_rows is not None else None,
+        emotes=emote_map(emote_lexicon, emote_rows) if emote_rows is not None else None,
+        word_table=None if word_rows is not None else words.select(
+            F.col("token").alias("_key"),
+            F.struct(F.col("e.kind").alias("kind"), F.col("e.valence").alias("valence")).alias("_val")),
+        emote_table=None if emote_rows is not None else emotes.select(
+            F.col("name").alias("_key"), F.col("weight").alias("_val")),
+    )
 
 
 def tokens(text: Column) -> Column:
@@ -106,6 +132,15 @@ def token_entries(toks: Column, words: Column) -> Column:
     return F.transform(toks, entry)
 
 
+def token_entries_from(toks: Column, found: Column) -> Column:
+    """Like :func:`token_entries`, from ``found``: the lexicon entries looked up for each
+    token, position by position (null where a token is not in the lexicon)."""
+    def entry(t: Column, i: Column) -> Column:
+        e = F.get(found, i)
+        return F.struct(e["kind"].alias("kind"), e["valence"].alias("valence"), _is_upper(t).alias("caps"))
+    return F.transform(toks, entry)
+
+
 def caps_differ(entries: Column) -> Column:
     """True when some but not all tokens are in capitals."""
     n_caps = F.size(F.filter(entries, lambda x: x["caps"]))
@@ -165,19 +200,27 @@ def compound(text: Column, valences: Column) -> Column:
     return F.round(F.least(F.greatest(value, F.lit(-1.0)), F.lit(1.0)), 4)
 
 
-def known_emote_weights(names: Column, emotes: Column) -> Column:
-    """Weights of the names found in the emote lexicon, in name order, repeats kept."""
-    return F.filter(F.transform(names, lambda n: F.try_element_at(emotes, n)),
-                    lambda w: w.isNotNull())
+def known_emote_weights(names: Column, emotes: Column | None, found: Column | None = None) -> Column:
+    """Weights of the names found in the emote lexicon, in name order, repeats kept.
 
+    With a map literal ``emotes`` the names are looked up directly; otherwise ``found`` holds
+    the weights looked up per position by a join (null for unknown names).
+    """
+    weights = F.transform(names, lambda n: F.try_element_at(emotes, n)) if emotes is not None else found
+    return F.filter(F.coalesce(weights, F.array().cast("array<double>")), lambda w: w.isNotNull())
 
-def emote_polarity(names: Column, emotes: Column) -> Column:
-    """Mean weight of the known emotes, folded left to right; null when none is known."""
-    weights = known_emote_weights(names, emotes)
+
+def mean_weight(weights: Column) -> Column:
+    """Mean of the known weights, folded left to right; null when there are none."""
     total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
     return F.when(F.size(weights) > 0, total / F.size(weights))
 
 
+def emote_polarity(names: Column, emotes: Column) -> Column:
+    """Mean weight of the known emotes, folded left to right; null when none is known."""
+    return mean_weight(known_emote_weights(names, emotes))
+
+
 def blend(text_score: Column, emote_score: Column) -> Column:
     """Half text and half emotes when any known emote is present, else the text score."""
     return F.when(emote_score.isNotNull(), F.lit(0.5) * text_score + F.lit(0.5) * emote_score

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from chatlens.functions import emotes as E
 from chatlens.functions import polarity as P
+from chatlens.operators.lookup import lookup_arrays
 
 _TOK, _ENT, _NAMES, _TEXT_SCORE, _EMOTE_SCORE = "_tok", "_ent", "_names", "_text_score", "_emote_score"
 _BUT, _CAPS, _VALS = "_but", "_caps", "_vals"
+_WFOUND, _EFOUND = "_words_found", "_emotes_found"
 
 
 def with_score_parts(df: DataFrame, lex: P.Lexicons, text: str = "text", emotes: str = "emotes") -> DataFrame:
@@ -21,14 +23,24 @@ def with_score_parts(df: DataFrame, lex: P.Lexicons, text: str = "text", emotes:
     staged = (df
               .withColumn(_NAMES, E.emote_names(F.col(text), F.col(emotes)))
               .withColumn(_TOK, P.tokens(F.col(text))))
-    staged = (staged.withColumn(_ENT, P.token_entries(F.col(_TOK), lex.words))
-              .withColumn(_BUT, P.first_but(F.col(_TOK))))
+    specs = []
+    if lex.words is None:
+        specs.append((_TOK, F.lower, lex.word_table, _WFOUND))
+    if lex.emotes is None:
+        specs.append((_NAMES, lambda x: x, lex.emote_table, _EFOUND))
+    if specs:
+        staged = lookup_arrays(staged, specs)
+    entries = (P.token_entries(F.col(_TOK), lex.words) if lex.words is not None
+               else P.token_entries_from(F.col(_TOK), F.col(_WFOUND)))
+    staged = staged.withColumn(_ENT, entries).withColumn(_BUT, P.first_but(F.col(_TOK)))
     staged = staged.withColumn(_CAPS, P.caps_differ(F.col(_ENT)))
     staged = staged.withColumn(_VALS, P.token_valences(F.col(_ENT), F.col(_CAPS), F.col(_BUT)))
+    weights = P.known_emote_weights(F.col(_NAMES), lex.emotes,
+                                    None if lex.emotes is not None else F.col(_EFOUND))
     return (staged
             .withColumn(_TEXT_SCORE, P.compound(F.col(text), F.col(_VALS)))
-            .withColumn(_EMOTE_SCORE, P.emote_polarity(F.col(_NAMES), lex.emotes))
-            .drop(_TOK, _ENT, _BUT, _CAPS, _VALS))
+            .withColumn(_EMOTE_SCORE, P.mean_weight(weights))
+            .drop(_TOK, _ENT, _BUT, _CAPS, _VALS, _WFOUND, _EFOUND))
 
 
 def score_chat(chat: DataFrame, lex: P.Lexicons, text: str = "text", emotes: str = "emotes",
@@ -57,11 +69,14 @@ def extract_emotes(chat: DataFrame) -> DataFrame:
 def emote_polarity(chat: DataFrame, lex: P.Lexicons) -> DataFrame:
     """One row per distinct (text, emotes): how many names are known and their mean weight."""
     pairs = distinct_pairs(chat).withColumn(_NAMES, E.emote_names(F.col("text"), F.col("emotes")))
-    weights = P.known_emote_weights(F.col(_NAMES), lex.emotes)
+    if lex.emotes is None:
+        pairs = lookup_arrays(pairs, [(_NAMES, lambda x: x, lex.emote_table, _EFOUND)])
+    weights = P.known_emote_weights(F.col(_NAMES), lex.emotes,
+                                    None if lex.emotes is not None else F.col(_EFOUND))
     return pairs.select(
         "text", "emotes",
         F.size(weights).cast("int").alias("known"),
-        P.emote_polarity(F.col(_NAMES), lex.emotes).alias("emote_score"),
+        P.mean_weight(weights).alias("emote_score"),
     )
 
 

@@ -164,3 +164,22 @@ def test_interleave_round_robin(spark):
     got = sorted((r["i"], r["channel"], r["pos"], r["new_ts"]) for r in heartbeats.interleave_heartbeats(seq).collect())
     assert got == [(0, "a", 0, 1781200000.0), (1, "b", 0, 1781200012.0), (2, "a", 1, 1781200024.0),
                    (3, "a", 2, 1781200036.0)]
+
+
+def test_decoding_matches_plain_python(spark, odd_dir):
+    import binascii
+
+    from chatlens.tables import read_table
+
+    raw = read_table(spark, odd_dir, "stream_records")
+    expected = {}
+    for r in raw.collect():
+        try:
+            text = base64.b64decode(r["data"], validate=True).decode("utf-8")
+            obj = json.loads(text)
+        except (binascii.Error, ValueError):
+            continue
+        if isinstance(obj, dict):
+            expected[(r["shard_id"], r["seq_no"])] = text
+    got = {(r["shard_id"], r["seq_no"]): r["record"] for r in records.decode_stream_records(raw).collect()}
+    assert got == expected

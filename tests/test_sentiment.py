@@ -123,3 +123,20 @@ def test_text_polarity_is_per_distinct_text(spark):
     rows = {r["text"]: r["polarity"] for r in scoring.text_polarity(df, lex).collect()}
     assert set(rows) == {"good", None, "worst"}
     assert rows["good"] > 0 > rows["worst"] and rows[None] == 0.0
+
+
+def test_join_lookup_gives_the_same_scores(spark, odd_dir):
+    from chatlens.tables import read_table
+
+    words = read_table(spark, odd_dir, "word_lexicon")
+    emotes = read_table(spark, odd_dir, "emote_lexicon")
+    small = P.load_lexicons(words, emotes)
+    large = P.load_lexicons(words, emotes, max_entries=3)  # forces the join path
+    assert small.words is not None and large.words is None and large.emote_table is not None
+    chat = read_table(spark, odd_dir, "chat_log").select("text", "emotes")
+    a = scoring.score_chat(chat, small)
+    b = scoring.score_chat(chat, large)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    ea = scoring.emote_polarity(chat, small)
+    eb = scoring.emote_polarity(chat, large)
+    assert ea.exceptAll(eb).count() == 0 and eb.exceptAll(ea).count() == 0
