@@ -44,7 +44,9 @@ def merge_chat_items(items: DataFrame) -> DataFrame:
 
     Sums are exact decimals, so the result does not depend on how writes were batched.
     """
-    once = _latest_write_per_batch(chat_items(items))
+    needed = chat_items(items).select("channel", "window_ts", "batch_id", "write_seq", "count", "sent_sum",
+                                      "top_emote", "expire_at")
+    once = _latest_write_per_batch(needed)
     merged = once.groupBy("channel", "window_ts").agg(
         F.sum(F.coalesce("count", F.lit(0))).cast("long").alias("count"),
         F.round(F.sum(F.coalesce(F.col("sent_sum").cast(SCORE_SUM_TYPE), F.lit(0))), 6).alias("_sum6"),
@@ -84,7 +86,7 @@ def live_rows(chat_rows: DataFrame, viewer_rows: DataFrame, now: int, ttl: int =
 
 def batch_summary(items: DataFrame) -> DataFrame:
     """Per micro-batch: chat messages handled, and sorted channels seen on each stream."""
-    once = _latest_write_per_batch(items)
+    once = _latest_write_per_batch(items.select("channel", "window_ts", "batch_id", "write_seq", "count"))
     viewer = is_viewer_item(F.col("channel"))
     return once.groupBy("batch_id").agg(
         F.sum(F.when(~viewer, F.coalesce("count", F.lit(0))).otherwise(0)).cast("long").alias("n"),

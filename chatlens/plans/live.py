@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import live_store as S
 from chatlens.operators import live_views as V
+from chatlens.plans.publish import save_table
 from chatlens.session import run_folder
 from chatlens.tables import read_table
 
@@ -27,11 +28,16 @@ def _state(spark: SparkSession, base_dir: str, now: int | None) -> V.LiveState:
 
 
 def upsert_chat_metrics_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.merge_chat_items(_items(spark, base_dir)).select(*CHAT_STORE_COLUMNS)
+    """Merge the chat item writes and store one row per (channel, second); merging is a pure
+    function of the write log, so replaying a batch's writes changes nothing."""
+    merged = S.merge_chat_items(_items(spark, base_dir)).select(*CHAT_STORE_COLUMNS)
+    return save_table(merged, "live_chat_metrics", run_folder(spark, "live-store"))
 
 
 def upsert_viewers_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.merge_viewer_items(_items(spark, base_dir)).select(*VIEWER_STORE_COLUMNS)
+    """Merge the heartbeat item writes (last write wins) into their own table, apart from chat."""
+    merged = S.merge_viewer_items(_items(spark, base_dir)).select(*VIEWER_STORE_COLUMNS)
+    return save_table(merged, "live_viewers", run_folder(spark, "live-store"))
 
 
 def compact_store(spark: SparkSession, items: DataFrame, store_dir: str, now: int,

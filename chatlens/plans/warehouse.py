@@ -10,7 +10,7 @@ from chatlens.functions import polarity as P
 from chatlens.functions.keys import DEFAULT_SALT
 from chatlens.operators import gold, quality, reports, scoring, silver
 from chatlens.plans.publish import save_table
-from chatlens.session import scratch_root
+from chatlens.session import stage_parquet
 from chatlens.tables import read_table
 
 
@@ -52,14 +52,13 @@ def build_warehouse(chat: DataFrame, viewers: DataFrame, lex: P.Lexicons | None,
                     salt: str = DEFAULT_SALT, reuse: bool = False) -> Warehouse:
     """Lazy Silver and Gold frames over raw chat (with ``lex``) or scored chat.
 
-    With ``reuse``, the deduplicated Silver rows are checkpointed once (to the session's
-    ``spark.checkpoint.dir``) and every Gold table reads them, instead of each branch of a
+    With ``reuse``, the deduplicated Silver rows are stored once as Parquet under the session's
+    ``spark.checkpoint.dir`` and every Gold table reads them, instead of each branch of a
     multi-table query repeating the dedup shuffle. Scores are computed only where read.
     """
     rows = silver.silver_rows(chat, salt)
     if reuse:
-        scratch_root(chat.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = stage_parquet(rows, "silver-rows")
     scored = silver.with_score(rows, lex)
     sv = silver.silver_viewers(viewers)
     return Warehouse(

@@ -54,3 +54,20 @@ def scratch_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder name under the scratch root, unique to this call."""
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_parquet(df, name: str):
+    """Write ``df`` as Parquet to a new folder under the scratch root and read it back.
+
+    Used to compute an intermediate once for several readers: unlike an RDD checkpoint, the
+    stored copy is columnar, so each reader scans only the columns it needs.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    back = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if back.rdd.getNumPartitions() < cores:
+        # Small outputs are packed into few read splits; keep the work spread over the cores.
+        back = back.repartition(cores)
+    return back
