@@ -34,14 +34,16 @@ def emote_names(text: Column, tag: Column) -> Column:
     tag = F.coalesce(tag, F.lit(""))
     n = F.char_length(body).cast("long")
     groups = F.filter(F.split(tag, "/"), lambda g: F.instr(g, ":") > 0)
-    span_lists = F.transform(
-        groups, lambda g: F.split(F.regexp_extract(g, r"(?s)^[^:]*:(.*)$", 1), ",")
-    )
+    # The part after the first ':' of each group, cut without a regex.
+    span_lists = F.transform(groups, lambda g: F.split(g.substr(F.instr(g, ":") + 1, F.lit(1 << 30)), ","))
     spans = F.filter(F.flatten(span_lists), lambda p: p.rlike(SPAN_PATTERN))
 
     def cut(span: Column) -> Column:
-        start = F.least(_offset(F.regexp_extract(span, SPAN_PATTERN, 1)), n)
-        stop = F.least(_offset(F.regexp_extract(span, SPAN_PATTERN, 2)) + 1, n)
+        # A valid span has exactly one '-': split on it instead of matching the pattern again.
+        # Once validated, dropping the sign and blanks leaves only the digits.
+        parts = F.split(F.translate(span, "+ \t\n\r\f", ""), "-")
+        start = F.least(_offset(F.get(parts, 0)), n)
+        stop = F.least(_offset(F.get(parts, 1)) + 1, n)
         length = F.greatest(stop - start, F.lit(0))
         return body.substr((start + 1).cast("int"), length.cast("int"))
 
