@@ -45,12 +45,6 @@ class Lexicons:
     emote_table: DataFrame | None = None  # _key = name, _val = weight
 
 
-def _bounded_rows(df: DataFrame, limit: int) -> list | None:
-    """The rows of ``df`` if there are at most ``limit`` of them, else None."""
-    rows = df.limit(limit + 1).collect()
-    return rows if len(rows) <= limit else None
-
-
 def _word_entries(word_lexicon: DataFrame) -> DataFrame:
     """One entry per lower-cased token (the smallest (kind, valence) if a token repeats)."""
     return (word_lexicon.where(F.col("token").isNotNull())
@@ -63,41 +57,82 @@ def _emote_entries(emote_lexicon: DataFrame) -> DataFrame:
             .groupBy("name").agg(F.min("weight").alias("weight")))
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _sql_double(value) -> str:
+    if value is None:
+        return "CAST(NULL AS DOUBLE)"
+    v = float(value)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"{v!r}D"
+
+
 def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
-    """Map literal ``lower(token) -> (valence, kind)``."""
+    """Map literal ``lower(token) -> (kind, valence)``, built as one SQL expression."""
     if rows is None:
         rows = _word_entries(word_lexicon).collect()
     rows = sorted(rows, key=lambda r: r["token"])
     if not rows:
-        return F.create_map().cast("map<string,struct<valence:double,kind:string>>")
-    keys = F.array(*[F.lit(r["token"]) for r in rows])
-    values = F.array(*[
-        F.struct(F.lit(r["e"]["valence"]).cast("double").alias("valence"),
-                 F.lit(r["e"]["kind"]).alias("kind"))
-        for r in rows
-    ])
-    return F.map_from_arrays(keys, values)
+        return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
+    keys = ", ".join(_sql_string(r["token"]) for r in rows)
+    values = ", ".join(
+        "named_struct('kind', {}, 'valence', {})".format(
+            _sql_string(r["e"]["kind"]) if r["e"]["kind"] is not None else "CAST(NULL AS STRING)",
+            _sql_double(r["e"]["valence"]))
+        for r in rows)
+    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
 def emote_map(emote_lexicon: DataFrame, rows: list | None = None) -> Column:
-    """Map literal ``name -> weight``; names are case-sensitive."""
+    """Map literal ``name -> weight`` (names are case-sensitive), built as one SQL expression."""
     if rows is None:
         rows = _emote_entries(emote_lexicon).collect()
     rows = sorted(rows, key=lambda r: r["name"])
     if not rows:
         return F.create_map().cast("map<string,double>")
-    keys = F.array(*[F.lit(r["name"]) for r in rows])
-    values = F.array(*[F.lit(float(r["weight"])) for r in rows])
-    return F.map_from_arrays(keys, values)
+    keys = ", ".join(_sql_string(r["name"]) for r in rows)
+    values = ", ".join(_sql_double(r["weight"]) for r in rows)
+    return F.expr(f"map_from_arrays(array({keys}), array({values}))")
+
+
+def _small_word_rows(word_lexicon: DataFrame, limit: int) -> list | None:
+    """Word entries (lower-cased token, first (kind, valence) by order) if the table has at
+    most ``limit`` rows; read directly, without a shuffle."""
+    rows = word_lexicon.select("token", "valence", "kind").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    best: dict = {}
+    for r in rows:
+        if r["token"] is None:
+            continue
+        key, entry = r["token"].lower(), (r["kind"], r["valence"])
+        if key not in best or (entry[0] or "", entry[1] or 0.0) < (best[key][0] or "", best[key][1] or 0.0):
+            best[key] = entry
+    return [{"token": k, "e": {"kind": v[0], "valence": v[1]}} for k, v in best.items()]
+
+
+def _small_emote_rows(emote_lexicon: DataFrame, limit: int) -> list | None:
+    rows = emote_lexicon.select("name", "weight").limit(limit + 1).collect()
+    if len(rows) > limit:
+        return None
+    best: dict = {}
+    for r in rows:
+        if r["name"] is None or r["weight"] is None:
+            continue
+        best[r["name"]] = min(best.get(r["name"], r["weight"]), r["weight"])
+    return [{"name": k, "weight": v} for k, v in best.items()]
 
 
 def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame,
                   max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicons:
-    """Map literals for lexicons of at most ``max_entries`` entries, lookup tables otherwise."""
+    """Map literals for lexicons of at most ``max_entries`` rows, lookup tables otherwise."""
+    word_rows = _small_word_rows(word_lexicon, max_entries)
+    emote_rows = _small_emote_rows(emote_lexicon, max_entries)
     words = _word_entries(word_lexicon)
-    word_rows = _bounded_rows(words, max_entries)
     emotes = _emote_entries(emote_lexicon)
-    emote_rows = _bounded_rows(emotes, max_entries)
     return Lexicons(
         words=word_map(word_lexicon, word_rows) if word_rows is not None else None,
         emotes=emote_map(emote_lexicon, emote_rows) if emote_rows is not None else None,

@@ -33,12 +33,12 @@ def cut_by_rules(text, tag):
     return out
 
 
-tag_alphabet = st.sampled_from(list("0123456789:-,/ab"))
+tag_alphabet = st.sampled_from(list("0123456789:-,/ab +"))
 tags = st.one_of(st.none(), st.text(tag_alphabet, max_size=14))
 texts = st.one_of(st.none(), st.text(st.sampled_from(list("ab KEKW🔴é")), max_size=12))
 
 
-@settings(max_examples=1, deadline=None, suppress_health_check=list(HealthCheck))
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(texts, tags), min_size=150, max_size=150))
 def test_cutter_matches_rules(spark, pairs):
     df = spark.createDataFrame(pairs, "text string, emotes string")

@@ -140,3 +140,14 @@ def test_join_lookup_gives_the_same_scores(spark, odd_dir):
     ea = scoring.emote_polarity(chat, small)
     eb = scoring.emote_polarity(chat, large)
     assert ea.exceptAll(eb).count() == 0 and eb.exceptAll(ea).count() == 0
+
+
+def test_lexicon_literals_escape_quotes(spark):
+    words = spark.createDataFrame([("can't", 2.0, "word"), ("a\\b", -2.0, "word"), ("GOOD", 1.0, "word")],
+                                  "token string, valence double, kind string")
+    emotes = spark.createDataFrame([("it's", 0.5, "1")], "name string, weight double, emote_id string")
+    lex = P.load_lexicons(words, emotes)
+    df = spark.createDataFrame([("can't", ""), ("a\\b", ""), ("good", ""), ("it's", "1:0-3")],
+                               "text string, emotes string")
+    got = {r["text"]: r["sentiment_score"] for r in scoring.score_chat(df, lex).collect()}
+    assert got["can't"] > 0 > got["a\\b"] and got["good"] > 0 and got["it's"] > 0
