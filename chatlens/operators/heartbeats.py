@@ -3,7 +3,7 @@ round-robin with evenly spaced new times, and profile each channel."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.operators.sequence import numbered
@@ -24,39 +24,24 @@ def sequence_heartbeats(beats: DataFrame, channels: list[str] | None = None) ->
     kept = kept.withColumn("_t", F.coalesce(F.col("ts"), F.lit(0.0)))
     seq = numbered(kept, [F.col("_t"), F.desc("viewer_count"), F.col("game")], by=["channel"], out="pos", start=0)
     if channels is None:
-        # One row per channel: the list is as long as the channel set, never the samples.
-        idx = seq.select("channel").distinct()
-        idx = idx.withColumn("list_idx", (F.row_number().over(Window.orderBy("channel")) - 1).cast("int"))
+        idx = numbered(seq.select("channel").distinct(), [F.col("channel")], out="list_idx", start=0)
+        idx = idx.withColumn("list_idx", F.col("list_idx").cast("int"))
     else:
         spark = beats.sparkSession
         idx = spark.createDataFrame([(c, i) for i, c in enumerate(channels)], "channel string, list_idx int")
     return seq.drop("_t").join(idx, "channel")
 
 
-def channel_sizes(seq: DataFrame) -> DataFrame:
-    """One row holding ``sizes``: array of (list_idx, rows) per channel, one entry per channel."""
-    per = seq.groupBy("list_idx").agg(F.count(F.lit(1)).alias("rows"))
-    return per.agg(F.collect_list(F.struct("list_idx", "rows")).alias("sizes"))
-
-
 def interleave_heartbeats(seq: DataFrame, base: float = DEMO_BASE_TS, gap: float = DEMO_GAP) -> DataFrame:
     """Round-robin merge: round r takes ``pos = r`` from each channel in list order, skipping
     exhausted channels. Row i gets ``new_ts = base + gap * i`` (3 places).
 
-    The output index needs no global sort. For a row at position k of channel c,
-    i = sum over channels of min(size, k) + the number of channels listed before c with size > k.
-    The per-channel sizes are one small array attached to every row.
+    A row's place in that merge is its rank by (pos, list index): every row of an earlier
+    round comes first, then the earlier-listed channels of the same round. So the index is a
+    distributed global numbering, with no per-channel state attached to the rows.
     """
-    sizes = F.broadcast(channel_sizes(seq).withColumn("_k", F.lit(0)))
-    joined = seq.withColumn("_k", F.lit(0)).join(sizes, "_k").drop("_k")
-    k = F.col("pos")
-    me = F.col("list_idx")
-    i = F.aggregate(
-        F.col("sizes"), F.lit(0).cast("long"),
-        lambda acc, s: acc + F.least(s["rows"], k)
-        + F.when((s["list_idx"] < me) & (s["rows"] > k), 1).otherwise(0))
-    return joined.withColumn("i", i.cast("long")).drop("sizes").withColumn(
-        "new_ts", F.round(F.lit(float(base)) + F.lit(float(gap)) * F.col("i"), 3))
+    mixed = numbered(seq, [F.col("pos"), F.col("list_idx")], out="i", start=0)
+    return mixed.withColumn("new_ts", F.round(F.lit(float(base)) + F.lit(float(gap)) * F.col("i"), 3))
 
 
 def heartbeat_profile(seq: DataFrame) -> DataFrame:

@@ -117,7 +117,7 @@ def nightly_warehouse_build_job(spark: SparkSession, base_dir: str) -> DataFrame
 def export_snapshot_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the snapshot; publish it under the scratch root only if the checks pass."""
     inputs = load_inputs(spark, base_dir)
-    w = build_warehouse(inputs.chat, inputs.viewers, inputs.lex, reuse=True)
+    w = build_warehouse(inputs.chat, inputs.viewers, inputs.lex, reuse=True, stage_messages=True)
     snap = snapshot_of(w, "offline dashboard snapshot")
     publish_snapshot(quality.quality_report(w.star()), snap, run_folder(spark, "snapshot"))
     return snap

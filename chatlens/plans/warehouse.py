@@ -49,18 +49,23 @@ class Warehouse:
 
 
 def build_warehouse(chat: DataFrame, viewers: DataFrame, lex: P.Lexicons | None,
-                    salt: str = DEFAULT_SALT, reuse: bool = False) -> Warehouse:
+                    salt: str = DEFAULT_SALT, reuse: bool = False, stage_messages: bool = False) -> Warehouse:
     """Lazy Silver and Gold frames over raw chat (with ``lex``) or scored chat.
 
     With ``reuse``, the deduplicated Silver rows are stored once as Parquet under the session's
     ``spark.checkpoint.dir`` and every Gold table reads them, instead of each branch of a
-    multi-table query repeating the dedup shuffle. Scores are computed only where read.
+    multi-table query repeating the dedup shuffle. Scores are computed only where read; with
+    ``stage_messages`` the scored message fact is also stored once, for queries that read it in
+    several branches.
     """
     rows = silver.silver_rows(chat, salt)
     if reuse:
         rows = stage_parquet(rows, "silver-rows")
     scored = silver.with_score(rows, lex)
     sv = silver.silver_viewers(viewers)
+    messages = gold.fact_message(scored)
+    if stage_messages:
+        messages = stage_parquet(messages, "fact-message")
     return Warehouse(
         silver_chat=scored.select(*silver.SILVER_CHAT_COLUMNS),
         silver_viewers=sv,
@@ -68,7 +73,7 @@ def build_warehouse(chat: DataFrame, viewers: DataFrame, lex: P.Lexicons | None,
         dim_user=gold.dim_user(rows),
         dim_date=gold.dim_date(rows),
         dim_game=gold.dim_game(sv),
-        fact_message=gold.fact_message(scored),
+        fact_message=messages,
         fact_event=gold.fact_event(rows),
         fact_viewer=gold.fact_viewer(sv),
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from collections import Counter
 import json
 import datetime as dt
 
@@ -183,3 +184,16 @@ def test_decoding_matches_plain_python(spark, odd_dir):
             expected[(r["shard_id"], r["seq_no"])] = text
     got = {(r["shard_id"], r["seq_no"]): r["record"] for r in records.decode_stream_records(raw).collect()}
     assert got == expected
+
+
+def test_interleave_matches_plain_round_robin(spark, odd_dir):
+    from chatlens.plans import heartbeats as H
+
+    seq = H.sequence_heartbeats_job(spark, odd_dir).collect()
+    sizes = Counter(r["channel"] for r in seq)
+    order, rnd = [], 0
+    while len(order) < len(seq):
+        order += [(c, rnd) for c in sorted(sizes) if rnd < sizes[c]]
+        rnd += 1
+    got = {(r["i"], r["channel"], r["pos"]) for r in H.interleave_heartbeats_job(spark, odd_dir).collect()}
+    assert got == {(i, c, p) for i, (c, p) in enumerate(order)}
