@@ -73,7 +73,9 @@ def _sql_double(value) -> str:
 def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
     """Map literal ``lower(token) -> (kind, valence)``, built as one SQL expression."""
     if rows is None:
-        rows = _word_entries(word_lexicon).collect()
+        rows = _small_word_rows(word_lexicon, MAX_LEXICON_ENTRIES)
+        if rows is None:
+            raise ValueError("word lexicon too large for a map literal; use load_lexicons")
     rows = sorted(rows, key=lambda r: r["token"])
     if not rows:
         return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
@@ -89,7 +91,9 @@ def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
 def emote_map(emote_lexicon: DataFrame, rows: list | None = None) -> Column:
     """Map literal ``name -> weight`` (names are case-sensitive), built as one SQL expression."""
     if rows is None:
-        rows = _emote_entries(emote_lexicon).collect()
+        rows = _small_emote_rows(emote_lexicon, MAX_LEXICON_ENTRIES)
+        if rows is None:
+            raise ValueError("emote lexicon too large for a map literal; use load_lexicons")
     rows = sorted(rows, key=lambda r: r["name"])
     if not rows:
         return F.create_map().cast("map<string,double>")
