@@ -124,3 +124,35 @@ def test_nightly_build_gates_the_snapshot(spark, odd_dir):
         raise AssertionError("expected the gate to refuse")
     except quality.QualityGateError:
         pass
+
+
+def test_nightly_build_publishes_clean_data(spark):
+    from chatlens.schemas import CHAT_SCHEMA, EMOTE_LEXICON_SCHEMA, WORD_LEXICON_SCHEMA
+
+    base = tempfile.mkdtemp(prefix="clean-")
+    # Made-up clean chat: valid room ids, one name per room, typed rows only.
+    chat = [
+        (1.0e9, "alpha", 1, "chat", "u1", "d1", "good game", "", True, False, 0, "{}"),
+        (1.0e9 + 1, "alpha", 1, "cheer", "u2", "d2", "héllo", "", False, False, 50, "{}"),
+        (1.0e9 + 2, "beta", 2, "raid", "u1", "d1", "", "", False, False, 0, '{"viewerCount": 12}'),
+        (1.0e9 + 3, "beta", 2, "sub", "u3", "d3", "", None, None, False, 0, "{}"),
+    ]
+    spark.createDataFrame(chat, CHAT_SCHEMA).write.parquet(f"{base}/chat_log.parquet")
+    spark.createDataFrame([(1.0e9, "alpha", 10, "Pokémon", "t", "s"), (1.0e9, "beta", 5, None, "t", "s")],
+                          VIEWER_SCHEMA).write.parquet(f"{base}/viewer_beats.parquet")
+    spark.createDataFrame([("good", 2.0, "word")], WORD_LEXICON_SCHEMA).write.parquet(f"{base}/word_lexicon.parquet")
+    spark.createDataFrame([("Kappa", 0.1, "1")], EMOTE_LEXICON_SCHEMA).write.parquet(f"{base}/emote_lexicon.parquet")
+    root = tempfile.mkdtemp(prefix="nightly-")
+    checks, published = batch.nightly_warehouse_build(spark, base, root)
+    assert checks.where(~F.col("passed")).count() == 0 and published
+    files = [f for f in os.listdir(os.path.join(root, "snapshot")) if f.endswith(".json")]
+    assert len(files) == 1
+    with open(os.path.join(root, "snapshot", files[0]), encoding="utf-8") as fh:
+        lines = fh.read().splitlines()
+    assert len(lines) == 1
+    doc = json.loads(lines[0])
+    assert doc["kpis"] == {"msgs": 2, "users": 3, "channels": 2, "days": 1, "raids": 1, "bits": 50}
+    assert [r["channel"] for r in doc["by_channel"]] == ["alpha"]
+    assert doc["raids"] == [{"channel": "beta", "viewers": 12}]
+    assert {"channel": "beta", "peak": 5, "game": None} in doc["viewers"]
+    assert "Pokémon" in lines[0]
