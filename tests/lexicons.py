@@ -1,8 +1,8 @@
 """Small lexicons for tests.
 
-The word lexicon is our own test set. The emote weights are the reference weights of the
-emotes the tests use: KEKW 0.4, LUL 0.4, Pog 0.6, PogChamp 0.6, catJAM 0.5, PauseChamp 0.1,
-monkaS -0.3, Sadge -0.5.
+The word lexicon is our own test set. The emote weights are the standard chat emote weights
+of the emotes the tests use: KEKW 0.4, LUL 0.4, Pog 0.6, PogChamp 0.6, catJAM 0.5,
+PauseChamp 0.1, monkaS -0.3, Sadge -0.5.
 """
 
 from chatlens.functions import polarity as P

@@ -52,7 +52,7 @@ def test_null_text_reads_as_empty(spark):
     assert names_of(spark, None, "1:0-3") == [""]
 
 
-def test_reference_unit_cases(spark):
+def test_scorer_unit_cases(spark):
     assert score_of(spark, "this is so good Pog") > 0.05  # Pog has no span, so words decide
     assert label_of(spark, score_of(spark, "this is so good Pog")) == "pos"
     assert score_of(spark, "worst stream ever") < -0.05
