@@ -197,3 +197,24 @@ def test_interleave_matches_plain_round_robin(spark, odd_dir):
         rnd += 1
     got = {(r["i"], r["channel"], r["pos"]) for r in H.interleave_heartbeats_job(spark, odd_dir).collect()}
     assert got == {(i, c, p) for i, (c, p) in enumerate(order)}
+
+
+def test_channel_selection_falls_back_to_all(spark):
+    items = _items(spark, [dict(channel="a", count=2), dict(channel="b", count=3, window_ts=99)])
+    state = live_views.LiveState.from_items(items, now=100)
+    assert {r["channel"] for r in live_views.live_channel_view(state, "a").collect()} == {"a"}
+    assert {r["channel"] for r in live_views.live_channel_view(state, "zzz").collect()} == {"a", "b"}
+    assert {r["channel"] for r in live_views.live_channel_view(state, "A").collect()} == {"a", "b"}
+
+
+def test_current_viewers_for_one_channel(spark):
+    items = _items(spark, [
+        dict(channel="#viewers#a", name="a", viewers=7, game=None, count=None, window_ts=90),
+        dict(channel="#viewers#a", name="a", viewers=9, game="g", count=None, window_ts=95),
+        dict(channel="#viewers#b", name="b", viewers=4, game="h", count=None, window_ts=96)])
+    latest = live_views.live_latest_viewers(live_views.LiveState.from_items(items, now=100))
+    assert tuple(live_views.live_current_viewers(latest, "all").first()) == (13, None)
+    assert tuple(live_views.live_current_viewers(latest, "a").first()) == (9, "g")
+    assert tuple(live_views.live_current_viewers(latest, "c").first()) == (0, None)
+    ranking = [(r["channel"], r["pct"]) for r in live_views.live_viewer_ranking(latest).collect()]
+    assert ranking == [("a", 100), ("b", 44)]
