@@ -66,7 +66,8 @@ def table_counts(w: Warehouse) -> DataFrame:
 def materialize_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the two Silver and seven Gold tables from raw chat (scored) and heartbeats."""
     inputs = load_inputs(spark, base_dir)
-    stored = save_warehouse(build_warehouse(inputs.chat, inputs.viewers, inputs.lex, reuse=True),
+    # Silver is saved first and Gold is built from the saved copy, so the dedup runs once.
+    stored = save_warehouse(build_warehouse(inputs.chat, inputs.viewers, inputs.lex),
                             run_folder(spark, "warehouse"))
     return table_counts(stored)
 
