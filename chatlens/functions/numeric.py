@@ -35,7 +35,3 @@ def score_units(score: Column) -> Column:
     """A score as an exact decimal, so sums are the same in any order or batch split."""
     return score.cast(SCORE_SUM_TYPE)
 
-
-def round_decimal(value: Column, dp: int) -> Column:
-    """Half-up rounding of a decimal to ``dp`` places, returned as a double."""
-    return F.round(value, dp).cast("double")

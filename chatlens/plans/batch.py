@@ -28,6 +28,7 @@ def scored_target(spark: SparkSession) -> str:
 
 
 def score_chat_files_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every raw chat row and replace the scored Parquet dataset."""
     return score_chat_files(spark, base_dir, scored_target(spark))
 
 
@@ -112,6 +113,7 @@ def nightly_warehouse_build(spark: SparkSession, base_dir: str, root: str,
 
 
 def nightly_warehouse_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the nightly batch path and return its eight check results."""
     checks, _ = nightly_warehouse_build(spark, base_dir, run_folder(spark, "nightly"))
     return checks
 
@@ -134,6 +136,7 @@ def write_jsonl_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode_keyed_records_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chat rows as keyed stream messages, in time order per key."""
     return sinks.encode_keyed_records(read_table(spark, base_dir, "chat_log"))
 
 
@@ -146,6 +149,7 @@ def stream_replay_encode_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def serialize_event_info_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each landed chat line's event payload as JSON text."""
     return landing.event_info_text(read_table(spark, base_dir, "landing_lines"))
 
 
@@ -155,4 +159,5 @@ def read_chat_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def read_viewer_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heartbeats parsed from the landed-lines table (same rules as reading the files)."""
     return landing.parse_viewers(landing.viewer_file_lines(read_table(spark, base_dir, "landing_lines")))

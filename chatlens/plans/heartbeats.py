@@ -19,16 +19,19 @@ def landed_heartbeats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sequence_heartbeats_job(spark: SparkSession, base_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """Heartbeats of the listed channels, numbered per channel in time order."""
     seq = H.sequence_heartbeats(landed_heartbeats(spark, base_dir), channels)
     return seq.select("channel", "pos", "ts", "viewer_count", "game")
 
 
 def interleave_heartbeats_job(spark: SparkSession, base_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """Round-robin merge of the sequenced heartbeats with new, evenly spaced times."""
     seq = H.sequence_heartbeats(landed_heartbeats(spark, base_dir), channels)
     return H.interleave_heartbeats(seq).select("i", "channel", "pos", "new_ts")
 
 
 def heartbeat_profile_job(spark: SparkSession, base_dir: str, channels: list[str] | None = None) -> DataFrame:
+    """Per listed channel: samples and the audience range."""
     return H.heartbeat_profile(H.sequence_heartbeats(landed_heartbeats(spark, base_dir), channels))
 
 
@@ -47,6 +50,7 @@ def viewer_demo_build(beats: DataFrame, out_dir: str, channels: list[str] | None
 
 
 def viewer_demo_build_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build the heartbeat demo file and return its rows in order."""
     out = run_folder(spark, "viewer-demo")
     viewer_demo_build(landed_heartbeats(spark, base_dir), out)
     written = spark.read.schema(

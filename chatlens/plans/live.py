@@ -65,78 +65,89 @@ def expire_metrics_job(spark: SparkSession, base_dir: str, now: int | None = Non
 
 
 def stream_batch_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per micro-batch of the store: chat messages handled and channels seen."""
     return S.batch_summary(_items(spark, base_dir))
 
 
 def live_items_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Chat metric rows of the last five minutes, oldest first."""
     return V.live_items(_state(spark, base_dir, now))
 
 
 def live_latest_viewers_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Newest audience row per channel within the last five minutes."""
     return V.live_latest_viewers(_state(spark, base_dir, now))
 
 
 def live_channel_activity_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Channel picker: each channel's recent messages and an all-channel total."""
     return V.live_channel_activity(_state(spark, base_dir, now))
 
 
 def live_channel_view_job(spark: SparkSession, base_dir: str, now: int | None = None,
                           sel: str | None = None) -> DataFrame:
+    """Live items of one channel (default the busiest), or all when it has none."""
     state = _state(spark, base_dir, now)
     if sel is None:
         sel = V.default_selection(state)
     return V.live_channel_view(state, sel)
 
 
-def _all_view(state: V.LiveState) -> DataFrame:
-    return V.live_channel_view(state, "all")
-
-
 def live_headline_job(spark: SparkSession, base_dir: str, now: int | None = None, sel: str = "all") -> DataFrame:
+    """Recent messages, messages per second and weighted mean score of the view."""
     state = _state(spark, base_dir, now)
     return V.live_headline(state, V.live_channel_view(state, sel))
 
 
 def live_mood_job(spark: SparkSession, base_dir: str, now: int | None = None, sel: str = "all") -> DataFrame:
+    """Mood label and gauge position from the view's recent mean score."""
     state = _state(spark, base_dir, now)
     return V.live_mood(state, V.live_channel_view(state, sel))
 
 
 def live_current_viewers_job(spark: SparkSession, base_dir: str, now: int | None = None,
                              sel: str = "all") -> DataFrame:
+    """Total current audience, or one channel's audience and category."""
     return V.live_current_viewers(V.live_latest_viewers(_state(spark, base_dir, now)), sel)
 
 
 def live_top_emotes_job(spark: SparkSession, base_dir: str, now: int | None = None, sel: str = "all") -> DataFrame:
+    """Top seven emotes of the view by the messages of the seconds they topped."""
     state = _state(spark, base_dir, now)
     return V.live_top_emotes(V.live_channel_view(state, sel))
 
 
 def live_current_emote_job(spark: SparkSession, base_dir: str, now: int | None = None,
                            sel: str = "all") -> DataFrame:
+    """The emote to show now: newest recent top emote, else the leader, else '-'."""
     state = _state(spark, base_dir, now)
     return V.live_current_emote(state, V.live_channel_view(state, sel))
 
 
 def live_rate_series_job(spark: SparkSession, base_dir: str, now: int | None = None,
                          sel: str = "all") -> DataFrame:
+    """Messages per channel in closed 15-second buckets, zero-filled."""
     state = _state(spark, base_dir, now)
     return V.live_rate_series(V.live_channel_view(state, sel))
 
 
 def live_sentiment_series_job(spark: SparkSession, base_dir: str, now: int | None = None,
                               sel: str = "all") -> DataFrame:
+    """Weighted mean score per closed 15-second bucket."""
     state = _state(spark, base_dir, now)
     return V.live_sentiment_series(V.live_channel_view(state, sel))
 
 
 def live_viewer_ranking_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Channels by current audience, each as a percent of the largest."""
     return V.live_viewer_ranking(V.live_latest_viewers(_state(spark, base_dir, now)))
 
 
 def live_staleness_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Newest chat second and whether it is more than 30 seconds old."""
     return V.live_staleness(_state(spark, base_dir, now))
 
 
 def live_dashboard_feed_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """What the live dashboard polls: recent chat items and latest audiences."""
     return V.live_dashboard_feed(_state(spark, base_dir, now))

@@ -20,24 +20,28 @@ def _records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def live_chat_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream chat records into the store; return the merged per-second metrics."""
     run = run_folder(spark, "live-chat")
     I.chat_ingest(_records(spark, base_dir), _lex(spark, base_dir), f"{run}/store", f"{run}/checkpoint")
     return I.chat_store(spark, f"{run}/store")
 
 
 def live_viewer_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream heartbeats into the store; return the latest per channel and second."""
     run = run_folder(spark, "live-viewers")
     I.viewer_ingest(_records(spark, base_dir), f"{run}/store", f"{run}/checkpoint")
     return I.viewer_store(spark, f"{run}/store")
 
 
 def stream_rate_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream chat counts per channel into 15-second event-time buckets."""
     run = run_folder(spark, "rate-series")
     I.bucket_ingest(_records(spark, base_dir), _lex(spark, base_dir), f"{run}/store", f"{run}/checkpoint")
     return I.rate_series(spark, f"{run}/store")
 
 
 def stream_sentiment_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream chat scores into 15-second event-time buckets across channels."""
     run = run_folder(spark, "sentiment-series")
     I.bucket_ingest(_records(spark, base_dir), _lex(spark, base_dir), f"{run}/store", f"{run}/checkpoint")
     return I.sentiment_series(spark, f"{run}/store")
