@@ -56,9 +56,10 @@ def silver_rows(chat: DataFrame, salt: str = K.DEFAULT_SALT) -> DataFrame:
 def with_score(rows: DataFrame, lex=None) -> DataFrame:
     """Silver rows with ``sentiment_score``: kept if present, else computed with ``lex``.
 
-    The score depends only on text and tag, which are equal within a duplicate group, so
-    scoring after deduplication keeps the same rows as scoring first; it also lets a query
-    that filters (to messages, say) or never reads the score skip most of the work.
+    Scoring after deduplication keeps the same rows as scoring first: the kept row is chosen by
+    columns ordered before the score, and rows tied on all of them share text and tag, hence
+    the score. Scoring last also lets a query that filters (to messages, say) or never reads
+    the score skip most of the work.
     """
     if "sentiment_score" in rows.columns:
         return rows
