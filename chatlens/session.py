@@ -33,19 +33,22 @@ def local_session(app: str = "chatlens", cores: str = "*", shuffle_partitions: i
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     On a cluster this is ``spark.checkpoint.dir``, which must name storage every executor can
     reach. Only when the session leaves it unset (tests, a laptop) is a fresh local folder made
-    and registered, so later calls in the same session agree.
+    and remembered for the application, so later calls in the same session agree.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
         root = tempfile.mkdtemp(prefix="chatlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
