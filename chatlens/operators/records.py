@@ -35,12 +35,14 @@ def decode_stream_records(records: DataFrame) -> DataFrame:
     return decode(once).select("shard_id", "seq_no", "arrival_ts", "record")
 
 
-def route(decoded: DataFrame) -> DataFrame:
+def route(decoded: DataFrame, clock: str = "event") -> DataFrame:
     """Parse decoded records once and classify them.
 
     A heartbeat has the key ``viewer_count`` and a missing, null or empty ``msg_type``; a
     heartbeat whose count is null is dropped. Everything else is chat. A null or empty channel
-    becomes ``unknown``; ``window_ts`` is the whole second of ``ts`` (missing ts is 0).
+    becomes ``unknown``. ``window_ts`` is the whole second of the record's ``ts`` (missing ts
+    is 0), so results repeat however records arrive; with ``clock="arrival"`` it is the second
+    the stream accepted the record instead.
     """
     parsed = decoded.withColumn("r", F.from_json("record", LIVE_RECORD_SCHEMA))
     keys = F.col("_keys") if "_keys" in decoded.columns else F.json_object_keys("record")
@@ -52,7 +54,8 @@ def route(decoded: DataFrame) -> DataFrame:
         F.when(heartbeat, "viewers").otherwise("chat").alias("kind"),
         F.coalesce(F.nullif(F.col("r.channel"), F.lit("")), F.lit(UNKNOWN_CHANNEL)).alias("channel"),
         F.coalesce(F.col("r.ts"), F.lit(0.0)).alias("ts"),
-        F.floor(F.coalesce(F.col("r.ts"), F.lit(0.0))).cast("long").alias("window_ts"),
+        (F.floor(F.coalesce(F.col("r.ts"), F.lit(0.0))) if clock == "event"
+         else F.unix_seconds(F.col("arrival_ts"))).cast("long").alias("window_ts"),
         F.col("r.text").alias("text"),
         F.col("r.emotes").alias("emotes"),
         viewer_count.alias("viewer_count"),

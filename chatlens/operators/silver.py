@@ -39,7 +39,7 @@ SILVER_CHAT_COLUMNS = ["ts", "channel", "room_id", "msg_type", "user_key", "text
                        "bits", "event_info", "sentiment_score", "dt"]
 
 
-def silver_rows(chat: DataFrame, salt: str = K.DEFAULT_SALT) -> DataFrame:
+def silver_rows(chat: DataFrame, salt: str = K.DEFAULT_SALT, key_length: int = K.DEFAULT_KEY_LENGTH) -> DataFrame:
     """Silver rows without requiring a score: non-null text (empty kept), deduplicated, user
     id replaced by a salted key, display name dropped, UTC date added. A ``sentiment_score``
     column of the input is carried along."""
@@ -47,7 +47,7 @@ def silver_rows(chat: DataFrame, salt: str = K.DEFAULT_SALT) -> DataFrame:
     extra = ["sentiment_score"] if "sentiment_score" in kept.columns else []
     return kept.select(
         "ts", "channel", "room_id", "msg_type",
-        K.pseudonymize(F.col("user_id"), salt).alias("user_key"),
+        K.pseudonymize(F.col("user_id"), salt, key_length).alias("user_key"),
         "text", "emotes", "is_sub", "is_mod", "bits", "event_info", *extra,
         K.epoch_to_date(F.col("ts")).alias("dt"),
     )

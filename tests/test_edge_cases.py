@@ -218,3 +218,11 @@ def test_current_viewers_for_one_channel(spark):
     assert tuple(live_views.live_current_viewers(latest, "c").first()) == (0, None)
     ranking = [(r["channel"], r["pct"]) for r in live_views.live_viewer_ranking(latest).collect()]
     assert ranking == [("a", 100), ("b", 44)]
+
+
+def test_arrival_clock_keys_by_acceptance_time(spark):
+    rec = _record({"ts": 1.5, "channel": "a", "text": "hi"})
+    df = spark.createDataFrame([("1", "s", dt.datetime(2026, 1, 1, 0, 0, 7), "k", rec)], STREAM_RECORD_SCHEMA)
+    decoded = records.decode_stream_records(df)
+    assert records.route(decoded).first()["window_ts"] == 1
+    assert records.route(decoded, clock="arrival").first()["window_ts"] == 1767225607
