@@ -1,9 +1,12 @@
-"""Reference SQL (DuckDB dialect) for stream-record decoding and routing.
+"""Reference SQL (DuckDB dialect) for stream-record decoding, routing and per-second heartbeats
+and top emotes.
 
 Records repeated under one (shard_id, seq_no) count once; a record survives only if it is
 valid base64 of valid UTF-8 text that holds a JSON object.
 """
 
+from chatlens.operators.emotes_sql import NAMES_EXPR
+
 DECODED_RECORDS_CTE = """
 once AS (SELECT DISTINCT ON (shard_id, seq_no) shard_id, seq_no, arrival_ts, data FROM stream_records),
 decoded AS (
@@ -39,3 +42,21 @@ SELECT channel, CAST(floor(ts) AS BIGINT) AS window_ts,
        arg_max(game, (ts, viewer_count, game)) AS game
 FROM beats WHERE viewer_count IS NOT NULL
 GROUP BY 1, 2"""
+
+STREAM_TOP_EMOTE_SQL = "WITH " + DECODED_RECORDS_CTE + """,
+parsed AS (
+  SELECT coalesce(nullif(json_extract_string(record, '$.channel'), ''), 'unknown') AS channel,
+         coalesce(TRY_CAST(json_extract_string(record, '$.ts') AS DOUBLE), 0.0) AS ts,
+         json_extract_string(record, '$.text') AS text, json_extract_string(record, '$.emotes') AS emotes,
+         list_contains(json_keys(record), 'viewer_count')
+           AND coalesce(json_extract_string(record, '$.msg_type'), '') = '' AS heartbeat
+  FROM decoded),
+chat AS (SELECT channel, ts, CAST(floor(ts) AS BIGINT) AS window_ts, text, emotes FROM parsed WHERE NOT heartbeat),
+uses AS (SELECT channel, window_ts, ts, unnest(""" + NAMES_EXPR + """) AS emote FROM chat),
+counts AS (SELECT channel, window_ts, emote, count(*) AS n, min(ts) AS first_ts
+           FROM uses WHERE emote <> '' GROUP BY channel, window_ts, emote),
+best AS (SELECT channel, window_ts, arg_min(emote, (-n, first_ts, emote)) AS top
+         FROM counts GROUP BY channel, window_ts)
+SELECT k.channel, k.window_ts, coalesce(b.top, '') AS top_emote
+FROM (SELECT DISTINCT channel, window_ts FROM chat) k
+LEFT JOIN best b ON b.channel = k.channel AND b.window_ts = k.window_ts"""
