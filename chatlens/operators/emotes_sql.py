@@ -30,3 +30,15 @@ WITH uses AS (
 counts AS (SELECT channel, emote, count(*) AS uses FROM uses WHERE emote <> '' GROUP BY channel, emote),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY uses DESC, emote ASC) AS rank FROM counts)
 SELECT channel, CAST(rank AS INTEGER) AS rank, emote, uses FROM ranked WHERE rank <= 10"""
+
+EMOTE_POLARITY_SQL = """
+WITH lex AS (SELECT map_from_entries(list((name, weight))) AS m FROM emote_lexicon),
+pairs AS (SELECT DISTINCT text, emotes FROM chat_log),
+named AS (SELECT text, emotes, """ + NAMES_EXPR + """ AS names FROM pairs),
+weighed AS (
+  SELECT text, emotes,
+         list_filter(list_transform(names, lambda n: m[n]), lambda w: w IS NOT NULL) AS ws
+  FROM named, lex)
+SELECT text, emotes, CAST(len(ws) AS INTEGER) AS known,
+       CASE WHEN len(ws) > 0 THEN list_reduce(ws, lambda a, b: a + b) / len(ws) END AS emote_score
+FROM weighed"""
