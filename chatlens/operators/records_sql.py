@@ -60,3 +60,13 @@ best AS (SELECT channel, window_ts, arg_min(emote, (-n, first_ts, emote)) AS top
 SELECT k.channel, k.window_ts, coalesce(b.top, '') AS top_emote
 FROM (SELECT DISTINCT channel, window_ts FROM chat) k
 LEFT JOIN best b ON b.channel = k.channel AND b.window_ts = k.window_ts"""
+
+STREAM_RATE_SERIES_SQL = "WITH " + DECODED_RECORDS_CTE + """,
+chat AS (
+  SELECT coalesce(nullif(json_extract_string(record, '$.channel'), ''), 'unknown') AS channel,
+         coalesce(TRY_CAST(json_extract_string(record, '$.ts') AS DOUBLE), 0.0) AS ts
+  FROM decoded
+  WHERE NOT (list_contains(json_keys(record), 'viewer_count')
+             AND coalesce(json_extract_string(record, '$.msg_type'), '') = ''))
+SELECT channel, CAST(floor(ts / 15) * 15 AS BIGINT) AS bucket, count(*) AS messages
+FROM chat GROUP BY 1, 2"""
