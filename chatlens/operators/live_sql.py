@@ -150,3 +150,9 @@ SELECT 'chat' AS kind, channel, window_ts, count, avg_sentiment, top_emote,
        CAST(NULL AS INTEGER) AS viewers, CAST(NULL AS VARCHAR) AS game FROM items
 UNION ALL
 SELECT 'viewers', channel, window_ts, NULL, NULL, NULL, viewers, game FROM latest"""
+
+LIVE_CHANNEL_VIEW_SQL = "WITH " + VIEW_CTES + """,
+sel AS (SELECT channel FROM items GROUP BY channel ORDER BY count(*) DESC, channel ASC LIMIT 1)
+SELECT * FROM items
+WHERE NOT EXISTS (SELECT 1 FROM items i JOIN sel ON i.channel = sel.channel)
+   OR channel = (SELECT channel FROM sel)"""
