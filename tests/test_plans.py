@@ -28,3 +28,15 @@ def test_reports_run_without_python(spark, small_dir):
     plan = _final_plan(warehouse.report_daily_job(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert marker not in plan
+
+
+def test_dedup_combines_copies_before_the_shuffle(spark, odd_dir):
+    from chatlens.operators import silver
+    from chatlens.tables import read_table
+
+    df = silver.dedup_chat(read_table(spark, odd_dir, "chat_log"))
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    # A partial aggregate runs on each map task before the exchange, and no window sorts a
+    # whole duplicate group in one task.
+    assert "partial_min" in plan
+    assert "Window" not in plan
