@@ -41,11 +41,17 @@ def words(text: Column) -> Column:
         F.split(inner, f"[{WHITE}]+"))
 
 
-def _windows(w: Column) -> Column:
-    """A hash for each three words in a row."""
-    return F.when(F.size(w) < 3, F.array().cast("array<bigint>")).otherwise(
-        F.transform(F.sequence(F.lit(0), F.size(w) - 3),
-                    lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))))
+def _joined(hashes: Column) -> Column:
+    """A hash for each two neighbours."""
+    pairs = F.greatest(F.size(hashes) - 1, F.lit(0))
+    return F.zip_with(F.slice(hashes, F.lit(1), pairs), F.slice(hashes, F.lit(2), pairs),
+                      lambda a, b: F.xxhash64(a, b))
+
+
+def _hashed(df: DataFrame) -> DataFrame:
+    """``_words`` hashed one by one (``_one``), in twos (``_two``) and in threes (``_three``)."""
+    return (df.withColumn("_one", F.transform("_words", lambda x: F.xxhash64(x)))
+            .withColumn("_two", _joined(F.col("_one"))).withColumn("_three", _joined(F.col("_two"))))
 
 
 def _covered(hashes: Column) -> Column:
@@ -65,10 +71,8 @@ def _repeated_lines(text: Column) -> Column:
     return _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
 
 
-def _buckets(w: Column) -> Column:
-    """The bucket of every word, then of every pair of neighbours."""
-    return F.transform(w, lambda x, i: F.pmod(F.xxhash64(x), F.lit(BUCKETS)).cast("int")), F.transform(
-        w, lambda x, i: F.pmod(F.xxhash64(x, F.get(w, i + 1)), F.lit(BUCKETS)).cast("int"))
+def _bucket(gram: Column) -> Column:
+    return F.pmod(gram, F.lit(BUCKETS)).cast("int")
 
 
 def weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -78,10 +82,9 @@ def weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` is broadcast; keep it to a bounded number of rows, as :func:`trusted_ids` does.
     """
     marked = docs.join(F.broadcast(trusted.select("doc_id").distinct().withColumn("good", F.lit(1))),
-                       "doc_id", "left").select("good", words(F.col("text")).alias("w"))
-    one, two = _buckets(F.col("w"))
-    grams = marked.select("good", F.explode(F.concat(one, two)).alias("bucket"))
-    counts = grams.groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("good"))
+                       "doc_id", "left").select("good", words(F.col("text")).alias("_words"))
+    grams = _hashed(marked).select("good", F.explode(F.concat("_one", "_two")).alias("gram"))
+    counts = grams.select("good", _bucket(F.col("gram")).alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("raw"), F.count("good").alias("good"))
     filled = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket")).join(
         counts, "bucket", "left").na.fill(0)
     table = filled.agg(
@@ -105,18 +108,15 @@ def judge(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> Da
 
     A null or empty text has no words and is not kept. A column named quality is replaced.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    w = F.col("_words")
-    one, two = _buckets(w)
-    counted = docs.withColumn("_words", words(F.col("text"))).withColumn(
-        "_weights", model.scalar())
-    total = _let(F.col("_weights"), lambda m: F.aggregate(
-        F.concat(one, two), F.lit(0.0), lambda s, b: s + F.get(m, b)))
+    text, w = F.coalesce(F.col("text"), F.lit("")), F.col("_words")
+    hashed = _hashed(docs.withColumn("_words", words(F.col("text"))))
+    total = _let(F.col("_weights"), lambda m: sum(F.aggregate(
+        grams, F.lit(0.0), lambda s, g: s + F.get(m, _bucket(g))) for grams in ("_one", "_two")))
     n, repeated = F.size(w), F.col("_repeated")
     failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n)
-    ratio = F.when(n > 0, total / (2 * n))
-    return counted.withColumn("_repeated", _let(_windows(w), _covered)).withColumn(
-        "_ratio", ratio).withColumn("quality", F.struct(
+    return hashed.withColumn("_repeated", _covered(F.col("_three"))).withColumn(
+        "_weights", model.scalar()).withColumn(
+        "_ratio", F.when(n > 0, total / (2 * n - 1))).withColumn("quality", F.struct(
             n.cast("long").alias("n_words"),
             F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -124,7 +124,7 @@ def judge(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> Da
             repeated.cast("long").alias("n_repeat_words"),
             failed.alias("base_failed"), F.col("_ratio").alias("ratio"),
             (~failed & (F.col("_ratio") >= threshold)).alias("kept"),
-        )).drop("_words", "_weights", "_repeated", "_ratio")
+        )).drop("_words", "_one", "_two", "_three", "_repeated", "_weights", "_ratio")
 
 
 def learned(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
