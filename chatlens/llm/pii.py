@@ -67,7 +67,8 @@ def known(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) of the fixed forms: by kind, then start, in code points."""
     found = [(0, a, b) for a, b in _emails(text)]
     found += [(1, m.start(), m.end()) for m in IP.finditer(text)
-              if all(len(p := p.lstrip("0") or "0") <= 3 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(part) <= 3 and int(part or 0) <= 255
+                     for part in (p.lstrip("0") for p in m[0].split(".")))]
     found += [(2, m.start(), m.end()) for m in CARD.finditer(text)
               if m.end() - m.start() > 15 and 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     if "+" in text:
