@@ -127,6 +127,16 @@ def judge(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> Da
         )).drop("_words", "_one", "_two", "_three", "_repeated", "_weights", "_ratio")
 
 
+def accepted(docs: DataFrame, model: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that are kept, with the columns they came with.
+
+    A filter is moved below the columns it tests and then computes them anew for every use. The row
+    number, which has no other purpose, holds it back.
+    """
+    judged = judge(docs, model, threshold).withColumn("_row", F.monotonically_increasing_id())
+    return judged.where("quality.kept and _row >= 0").select(docs.columns)
+
+
 def learned(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The weights for ``docs``, with the dataset's ``labels`` as the trusted side."""
     labels = spark.read.parquet(f"{base_dir.rstrip('/')}/labels.parquet")
