@@ -15,7 +15,7 @@ from chatlens.llm.corpus import staged
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    return quality.judge(docs, quality.learned(spark, docs, sf_dir)).where("quality.kept").select(docs.columns)
+    return quality.accepted(docs, quality.learned(spark, docs, sf_dir))
 
 
 def distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
