@@ -25,7 +25,8 @@ _HUGE = 10 ** _MAX_DIGITS
 
 
 def _offset(digits: Column) -> Column:
-    return F.when(F.length(digits) > _MAX_DIGITS, F.lit(_HUGE)).otherwise(digits.cast("long"))
+    value = F.ltrim(digits, F.lit("0"))
+    return F.when(F.length(value) > _MAX_DIGITS, F.lit(_HUGE)).otherwise(F.coalesce(value.try_cast("long"), F.lit(0)))
 
 
 def emote_names(text: Column, tag: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatlens.functions.json_text import is_json_object
+
 DEFAULT_SALT = "demo-salt"
 DEFAULT_KEY_LENGTH = 12
 
@@ -33,7 +35,7 @@ def raid_viewers(event_info: Column) -> Column:
     Missing keys, JSON null, invalid JSON, signs, spaces, points and values beyond 32 bits
     all give null.
     """
-    raw = F.get_json_object(event_info, "$.viewerCount")
+    raw = F.when(is_json_object(event_info), F.get_json_object(event_info, "$.viewerCount"))
     return F.when(raw.rlike(DIGITS_ONLY), raw.try_cast("int"))
 
 

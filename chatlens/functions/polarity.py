@@ -18,9 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon accepted as an in-expression map (lookups in a map literal are linear).
-MAX_LEXICON_ENTRIES = 5000
-
 # Constants of the rule-based method.
 CAPS_BOOST = 0.733          # an all-caps lexicon word in mixed-case text
 DEGREE_DECAY = (1.0, 0.95, 0.9)  # booster or dampener 1, 2 or 3 tokens earlier
@@ -36,7 +33,7 @@ POS_BOUND, NEG_BOUND = 0.05, -0.05
 class Lexicons:
     """Lexicons for scoring; build with :func:`load_lexicons`.
 
-    Each lexicon is either a map literal (small) or a lookup table (large), never both.
+    Both lexicons are either map literals or lookup tables.
     """
 
     words: Column | None = None          # map<string, struct<valence: double, kind: string>>
@@ -70,13 +67,9 @@ def _sql_double(value) -> str:
     return f"{v!r}D"
 
 
-def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
+def word_map(word_lexicon: DataFrame) -> Column:
     """Map literal ``lower(token) -> (kind, valence)``, built as one SQL expression."""
-    if rows is None:
-        rows = _small_word_rows(word_lexicon, MAX_LEXICON_ENTRIES)
-        if rows is None:
-            raise ValueError("word lexicon too large for a map literal; use load_lexicons")
-    rows = sorted(rows, key=lambda r: r["token"])
+    rows = sorted(_word_entries(word_lexicon).collect(), key=lambda r: r["token"])
     if not rows:
         return F.create_map().cast("map<string,struct<kind:string,valence:double>>")
     keys = ", ".join(_sql_string(r["token"]) for r in rows)
@@ -88,13 +81,9 @@ def word_map(word_lexicon: DataFrame, rows: list | None = None) -> Column:
     return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
-def emote_map(emote_lexicon: DataFrame, rows: list | None = None) -> Column:
+def emote_map(emote_lexicon: DataFrame) -> Column:
     """Map literal ``name -> weight`` (names are case-sensitive), built as one SQL expression."""
-    if rows is None:
-        rows = _small_emote_rows(emote_lexicon, MAX_LEXICON_ENTRIES)
-        if rows is None:
-            raise ValueError("emote lexicon too large for a map literal; use load_lexicons")
-    rows = sorted(rows, key=lambda r: r["name"])
+    rows = sorted(_emote_entries(emote_lexicon).collect(), key=lambda r: r["name"])
     if not rows:
         return F.create_map().cast("map<string,double>")
     keys = ", ".join(_sql_string(r["name"]) for r in rows)
@@ -102,50 +91,16 @@ def emote_map(emote_lexicon: DataFrame, rows: list | None = None) -> Column:
     return F.expr(f"map_from_arrays(array({keys}), array({values}))")
 
 
-def _small_word_rows(word_lexicon: DataFrame, limit: int) -> list | None:
-    """Word entries (lower-cased token, first (kind, valence) by order) if the table has at
-    most ``limit`` rows; read directly, without a shuffle."""
-    rows = word_lexicon.select("token", "valence", "kind").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    best: dict = {}
-    for r in rows:
-        if r["token"] is None:
-            continue
-        key, entry = r["token"].lower(), (r["kind"], r["valence"])
-        if key not in best or (entry[0] or "", entry[1] or 0.0) < (best[key][0] or "", best[key][1] or 0.0):
-            best[key] = entry
-    return [{"token": k, "e": {"kind": v[0], "valence": v[1]}} for k, v in best.items()]
-
-
-def _small_emote_rows(emote_lexicon: DataFrame, limit: int) -> list | None:
-    rows = emote_lexicon.select("name", "weight").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    best: dict = {}
-    for r in rows:
-        if r["name"] is None or r["weight"] is None:
-            continue
-        best[r["name"]] = min(best.get(r["name"], r["weight"]), r["weight"])
-    return [{"name": k, "weight": v} for k, v in best.items()]
-
-
-def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame,
-                  max_entries: int = MAX_LEXICON_ENTRIES) -> Lexicons:
-    """Map literals for lexicons of at most ``max_entries`` rows, lookup tables otherwise."""
-    word_rows = _small_word_rows(word_lexicon, max_entries)
-    emote_rows = _small_emote_rows(emote_lexicon, max_entries)
-    words = _word_entries(word_lexicon)
-    emotes = _emote_entries(emote_lexicon)
+def load_lexicons(word_lexicon: DataFrame, emote_lexicon: DataFrame, as_tables: bool = False) -> Lexicons:
+    """Lexicons as map literals, which suit up to some thousand entries, or ``as_tables``, which
+    are joined and may have any size. Both hold the same entries and give the same scores."""
+    if not as_tables:
+        return Lexicons(words=word_map(word_lexicon), emotes=emote_map(emote_lexicon))
     return Lexicons(
-        words=word_map(word_lexicon, word_rows) if word_rows is not None else None,
-        emotes=emote_map(emote_lexicon, emote_rows) if emote_rows is not None else None,
-        word_table=None if word_rows is not None else words.select(
-            F.col("token").alias("_key"),
-            F.struct(F.col("e.kind").alias("kind"), F.col("e.valence").alias("valence")).alias("_val")),
-        emote_table=None if emote_rows is not None else emotes.select(
-            F.col("name").alias("_key"), F.col("weight").alias("_val")),
-    )
+        word_table=_word_entries(word_lexicon).select(F.col("token").alias("_key"), F.struct(
+            F.col("e.kind").alias("kind"), F.col("e.valence").alias("valence")).alias("_val")),
+        emote_table=_emote_entries(emote_lexicon).select(
+            F.col("name").alias("_key"), F.col("weight").alias("_val")))
 
 
 def tokens(text: Column) -> Column:

@@ -28,9 +28,8 @@ def null_keys(df: DataFrame, column: str, target: str) -> DataFrame:
 def orphan_keys(child: DataFrame, fk: str, parent: DataFrame, pk: str, relation: str) -> DataFrame:
     """Non-null child keys absent from the parent: (relation, value, rows holding it)."""
     keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    orphans = (child.where(F.col(fk).isNotNull())
-               .join(keys, F.col(fk) == F.col("_pk"), "left_anti"))
-    return (orphans.groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
+    held = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
+    return (held.join(keys, F.col(fk) == F.col("_pk"), "left_anti")
             .select(F.lit(relation).alias("relation"), F.col(fk).cast("string").alias("value"),
                     F.col("rows").cast("long")))
 

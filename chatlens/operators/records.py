@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatlens.functions import emotes as E
+from chatlens.functions.json_text import is_json_object
 from chatlens.functions.numeric import SCORE_SUM_TYPE, ratio_half_up, score_units
 from chatlens.operators import scoring
 from chatlens.schemas import LIVE_RECORD_SCHEMA
@@ -25,8 +26,7 @@ def decode(records: DataFrame) -> DataFrame:
     text = F.expr("try_to_binary(data, 'base64')").cast("string")
     decoded = records.withColumn("record", text)
     decoded = decoded.withColumn("record", F.when(F.expr("is_valid_utf8(record)"), F.col("record")))
-    decoded = decoded.withColumn("_keys", F.json_object_keys("record"))
-    return decoded.where(F.col("_keys").isNotNull())
+    return decoded.where(is_json_object(F.col("record"))).withColumn("_keys", F.json_object_keys("record"))
 
 
 def decode_stream_records(records: DataFrame) -> DataFrame:

@@ -47,6 +47,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = _LOCAL_ROOTS.get(spark.sparkContext.applicationId)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="chatlens-")
         _LOCAL_ROOTS[spark.sparkContext.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
@@ -68,9 +70,4 @@ def stage_parquet(df, name: str):
     spark = df.sparkSession
     path = run_folder(spark, name)
     df.write.mode("overwrite").parquet(path)
-    back = spark.read.parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if back.rdd.getNumPartitions() < cores:
-        # Small outputs are packed into few read splits; keep the work spread over the cores.
-        back = back.repartition(cores)
-    return back
+    return spark.read.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chatlens.functions.json_text import is_json_object
 from chatlens.schemas import CHAT_COLUMNS, LANDED_CHAT_SCHEMA, VIEWER_COLUMNS, VIEWER_SCHEMA
 
 CHAT_FILE = r"^chat_.*\.jsonl$"
@@ -48,7 +49,7 @@ def landed_file_lines(lines: DataFrame) -> DataFrame:
 
 def json_objects(lines: DataFrame, line: str = "line") -> DataFrame:
     """Keep lines that parse as a JSON object."""
-    return lines.where(F.json_object_keys(F.col(line)).isNotNull())
+    return lines.where(is_json_object(F.col(line)))
 
 
 def parse_chat(lines: DataFrame, line: str = "line", keep_reply_key: bool = True) -> DataFrame:

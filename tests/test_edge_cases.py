@@ -226,3 +226,23 @@ def test_arrival_clock_keys_by_acceptance_time(spark):
     decoded = records.decode_stream_records(df)
     assert records.route(decoded).first()["window_ts"] == 1
     assert records.route(decoded, clock="arrival").first()["window_ts"] == 1767225607
+
+
+def test_text_around_a_json_object_is_not_one(spark):
+    from chatlens.functions.json_text import is_json_object
+    from chatlens.functions.keys import raid_viewers
+
+    cases = {'{"viewerCount": 36}': True, ' {"viewerCount": 36} ': True, "{'viewerCount': 36}": False,
+             '{"viewerCount": 36} xyz': False, '{"viewerCount": 36}}': False, '{"viewerCount": 36},{}': False,
+             '[{"viewerCount": 36}]': False, "": False, None: False, '{"viewerCount": 3': False}
+    df = spark.createDataFrame([(x,) for x in cases], "x string")
+    got = df.select("x", is_json_object(F.col("x")), raid_viewers(F.col("x"))).collect()
+    assert {r[0]: r[1] for r in got} == cases
+    assert all(r[2] == (36 if r[1] else None) for r in got)
+
+
+def test_padded_emote_offsets(spark):
+    from chatlens.functions.emotes import emote_names
+
+    df = spark.createDataFrame([("KEKW", "25:0000000000000-3"), ("KEKW", "25:0-0000000000000003"), ("KEKW", "1:9999999999999-3")], "t string, e string")
+    assert [r[0] for r in df.select(emote_names(F.col("t"), F.col("e"))).collect()] == [["KEKW"], ["KEKW"], [""]]

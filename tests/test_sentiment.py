@@ -131,7 +131,7 @@ def test_join_lookup_gives_the_same_scores(spark, odd_dir):
     words = read_table(spark, odd_dir, "word_lexicon")
     emotes = read_table(spark, odd_dir, "emote_lexicon")
     small = P.load_lexicons(words, emotes)
-    large = P.load_lexicons(words, emotes, max_entries=3)  # forces the join path
+    large = P.load_lexicons(words, emotes, as_tables=True)
     assert small.words is not None and large.words is None and large.emote_table is not None
     chat = read_table(spark, odd_dir, "chat_log").select("text", "emotes")
     a = scoring.score_chat(chat, small)
