@@ -43,12 +43,14 @@ def report_kpis(fact_message: DataFrame, fact_event: DataFrame, dim_user: DataFr
 def report_by_channel(fact_message: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Per channel name: messages, distinct users over all days, percent of messages from
     subscribers (1 place, half-up), mean score (3 places). Busiest first."""
-    joined = _with_channel(fact_message, dim_channel)
-    agg = joined.groupBy(F.col("channel_name").alias("channel")).agg(
-        F.count(F.lit(1)).alias("messages"),
+    per_user = fact_message.groupBy("channel_key", "user_key").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_sub")).alias("subs"),
+        F.sum("sentiment_score").alias("total"), F.count("sentiment_score").alias("scored"))
+    agg = _with_channel(per_user, dim_channel).groupBy(F.col("channel_name").alias("channel")).agg(
+        F.sum("n").alias("messages"),
         F.count_distinct("user_key").alias("dau"),
-        F.count_if(F.col("is_sub")).alias("_subs"),
-        F.avg("sentiment_score").alias("_avg"),
+        F.sum("subs").alias("_subs"),
+        F.try_divide(F.sum("total"), F.sum("scored")).alias("_avg"),
     )
     return agg.select(
         "channel", "messages", F.col("dau").cast("long").alias("dau"),
@@ -59,9 +61,11 @@ def report_by_channel(fact_message: DataFrame, dim_channel: DataFrame) -> DataFr
 
 def report_daily(fact_message: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Messages and mean score per day and channel; the day as 'YYYY-MM-DD'; ordered by day."""
-    joined = _with_channel(fact_message, dim_channel)
-    agg = joined.groupBy("date_key", F.col("channel_name").alias("channel")).agg(
-        F.count(F.lit(1)).alias("messages"), F.avg("sentiment_score").alias("_avg"))
+    per_day = fact_message.groupBy("date_key", "channel_key").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("sentiment_score").alias("total"),
+        F.count("sentiment_score").alias("scored"))
+    agg = _with_channel(per_day, dim_channel).groupBy("date_key", F.col("channel_name").alias("channel")).agg(
+        F.sum("n").alias("messages"), F.try_divide(F.sum("total"), F.sum("scored")).alias("_avg"))
     return agg.select(
         F.col("date_key").cast("string").alias("dt"), "channel", "messages",
         F.round("_avg", 3).alias("avg_sentiment"),
@@ -70,11 +74,11 @@ def report_daily(fact_message: DataFrame, dim_channel: DataFrame) -> DataFrame:
 
 def report_revenue(fact_event: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Subscription events per channel: subs, resubs and gifted subs, each row counted once."""
-    joined = _with_channel(fact_event, dim_channel)
-    return joined.groupBy(F.col("channel_name").alias("channel")).agg(
-        F.count_if(F.col("event_type") == "sub").alias("subs"),
-        F.count_if(F.col("event_type") == "resub").alias("resubs"),
-        F.count_if(F.col("event_type").isin("subgift", "submysterygift")).alias("gifted"),
+    per_type = fact_event.groupBy("channel_key", "event_type").agg(F.count(F.lit(1)).alias("n"))
+    of = lambda *types: F.sum(F.when(F.col("event_type").isin(*types), F.col("n")).otherwise(0))
+    return _with_channel(per_type, dim_channel).groupBy(F.col("channel_name").alias("channel")).agg(
+        of("sub").alias("subs"), of("resub").alias("resubs"),
+        of("subgift", "submysterygift").alias("gifted"),
     ).orderBy(F.desc("subs"), F.desc("resubs"), F.asc_nulls_first("channel"))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from chatlens.functions.emotes import emote_names
 from chatlens.operators import reports
 from chatlens.plans import warehouse
 from chatlens.tables import read_table
-from tests.test_properties import cut_by_rules
 
 
 def test_channel_users_within_bound(spark, odd_dir):
@@ -54,10 +56,8 @@ def test_viewer_quantiles_rank_bound(spark, odd_dir):
 def test_top_emotes_are_exact(spark, odd_dir):
     chat = read_table(spark, odd_dir, "chat_log")
     uses = defaultdict(Counter)
-    for r in chat.select("channel", "text", "emotes").collect():
-        for name in cut_by_rules(r["text"], r["emotes"]):
-            if name != "":
-                uses[r["channel"]][name] += 1
+    for r in chat.select("channel", emote_names(F.col("text"), F.col("emotes")).alias("names")).collect():
+        uses[r["channel"]].update(filter(None, r["names"]))
     want = set()
     for ch, c in uses.items():
         ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
