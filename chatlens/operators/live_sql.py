@@ -156,3 +156,12 @@ sel AS (SELECT channel FROM items GROUP BY channel ORDER BY count(*) DESC, chann
 SELECT * FROM items
 WHERE NOT EXISTS (SELECT 1 FROM items i JOIN sel ON i.channel = sel.channel)
    OR channel = (SELECT channel FROM sel)"""
+
+# The view of records without a channel, at that channel's own newest second.
+LIVE_CHANNEL_VIEW_FOR_SQL = "WITH " + STORE_CTES + """,
+q AS (SELECT coalesce(max(window_ts) FILTER (WHERE channel = 'unknown'), max(window_ts)) AS now FROM chat_store),
+near AS (
+  SELECT channel, window_ts, count, coalesce(avg_sentiment, 0.0) AS avg_sentiment, top_emote
+  FROM chat_store, q WHERE window_ts BETWEEN q.now - 300 AND q.now)
+SELECT * FROM near
+WHERE channel = 'unknown' OR NOT EXISTS (SELECT 1 FROM near WHERE channel = 'unknown')"""

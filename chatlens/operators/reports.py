@@ -130,6 +130,22 @@ def report_raid_ranks(raids: DataFrame) -> DataFrame:
     )
 
 
+def report_values(stored: dict[str, DataFrame]) -> DataFrame:
+    """One row per number in the reports: report, channel, dt, item, measure and value. Raids are
+    numbered within their channel by size (unknown first); mean scores and texts are left out."""
+    out = None
+    for name, report in stored.items():
+        measures = [c for c, kind in report.dtypes if kind != "string" and c != "avg_sentiment"]
+        by_size = Window.partitionBy("channel").orderBy(F.desc_nulls_first(measures[0]))
+        item = F.row_number().over(by_size) if name == "raids" else F.lit(0)
+        of = lambda c: F.col(c) if c in report.columns else F.lit(None).cast("string").alias(c)
+        rows = report.select(F.lit(name).alias("report"), of("channel"), of("dt"), item.alias("item"),
+                             *[F.col(m).cast("double").alias(m) for m in measures])
+        tall = rows.unpivot(["report", "channel", "dt", "item"], measures, "measure", "value")
+        out = tall if out is None else out.unionByName(tall)
+    return out
+
+
 def channel_scorecard(by_channel: DataFrame, revenue: DataFrame, raids: DataFrame,
                       peaks: DataFrame) -> DataFrame:
     """One row per channel name found in any report: messages, users, subscription events,

@@ -73,16 +73,43 @@ def materialize_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return table_counts(stored)
 
 
+def load_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The nine tables that :func:`save_warehouse` has stored under ``root``."""
+    return Warehouse(**{name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in Warehouse.TABLES})
+
+
+def dashboard_reports(w: Warehouse) -> dict[str, DataFrame]:
+    """The six reports of the offline dashboard by name."""
+    return {
+        "kpis": reports.report_kpis(w.fact_message, w.fact_event, w.dim_user, w.dim_channel, w.dim_date),
+        "by_channel": reports.report_by_channel(w.fact_message, w.dim_channel),
+        "daily": reports.report_daily(w.fact_message, w.dim_channel),
+        "revenue": reports.report_revenue(w.fact_event, w.dim_channel),
+        "raids": reports.report_raids(w.fact_event, w.dim_channel),
+        "peak_viewers": reports.report_peak_viewers(w.fact_viewer),
+    }
+
+
+def refresh_reports(spark: SparkSession, root: str, target: str) -> dict[str, DataFrame]:
+    """Compute the six reports from the tables stored under ``root`` alone, write each in its order
+    to ``<target>/<name>``, and return the stored reports."""
+    stored = {}
+    for name, report in dashboard_reports(load_warehouse(spark, root)).items():
+        stored[name] = sinks.overwrite_parquet(report, f"{target.rstrip('/')}/{name}")
+    return stored
+
+
+def reports_from_warehouse_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the warehouse, refresh the reports from it, and list every number in them but the
+    mean scores."""
+    inputs = load_inputs(spark, base_dir)
+    root = run_folder(spark, "warehouse")
+    save_warehouse(build_warehouse(inputs.chat, inputs.viewers, inputs.lex), root)
+    return reports.report_values(refresh_reports(spark, root, f"{root}/reports"))
+
+
 def snapshot_of(w: Warehouse, note: str = "") -> DataFrame:
-    return build_snapshot(
-        reports.report_kpis(w.fact_message, w.fact_event, w.dim_user, w.dim_channel, w.dim_date),
-        reports.report_by_channel(w.fact_message, w.dim_channel),
-        reports.report_daily(w.fact_message, w.dim_channel),
-        reports.report_revenue(w.fact_event, w.dim_channel),
-        reports.report_raids(w.fact_event, w.dim_channel),
-        reports.report_peak_viewers(w.fact_viewer),
-        note,
-    )
+    return build_snapshot(*dashboard_reports(w).values(), note)
 
 
 def publish_snapshot(checks: DataFrame, snapshot: DataFrame, path: str) -> bool:

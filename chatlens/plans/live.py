@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from chatlens.operators import live_store as S
 from chatlens.operators import live_views as V
+from chatlens.operators.records import UNKNOWN_CHANNEL
 from chatlens.plans.publish import save_table
 from chatlens.session import run_folder
 from chatlens.tables import read_table
@@ -93,6 +94,19 @@ def live_channel_view_job(spark: SparkSession, base_dir: str, now: int | None =
     return V.live_channel_view(state, sel)
 
 
+def live_channel_view_for_job(spark: SparkSession, base_dir: str, sel: str = UNKNOWN_CHANNEL,
+                              now: int | None = None) -> DataFrame:
+    """Live items of the channel that the caller names (default: records without a channel), or
+    all when it has none. ``now`` defaults to the channel's newest second, else the newest of all."""
+    items = _items(spark, base_dir)
+    if now is None:
+        own, newest = S.chat_items(items).agg(
+            F.max(F.when(F.col("channel") == sel, F.col("window_ts"))), F.max("window_ts")).first()
+        now = next((int(t) for t in (own, newest) if t is not None), 0)
+    return V.live_channel_view(V.LiveState.from_items(items, now), sel).select(
+        "channel", "window_ts", "count", "avg_sentiment", "top_emote")
+
+
 def live_headline_job(spark: SparkSession, base_dir: str, now: int | None = None, sel: str = "all") -> DataFrame:
     """Recent messages, messages per second and weighted mean score of the view."""
     state = _state(spark, base_dir, now)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatlens.functions import polarity as P
+from chatlens.operators import live_views as V
 from chatlens.session import run_folder
 from chatlens.streaming import ingest as I
 from chatlens.tables import read_table
@@ -33,6 +34,13 @@ def live_viewer_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return I.viewer_store(spark, f"{run}/store")
 
 
+def live_stream_dashboard_job(spark: SparkSession, base_dir: str, now: int | None = None) -> DataFrame:
+    """Stream chat and heartbeats into one store, then serve the dashboard feed from that store."""
+    run = run_folder(spark, "live")
+    I.live_ingest(_records(spark, base_dir), _lex(spark, base_dir), f"{run}/store", f"{run}/checkpoint")
+    return V.live_dashboard_feed(I.live_state(spark, f"{run}/store", now))
+
+
 def stream_rate_series_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream chat counts per channel into 15-second event-time buckets."""
     run = run_folder(spark, "rate-series")
