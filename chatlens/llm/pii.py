@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,11 +88,19 @@ def introduced(text: str) -> Iterator[tuple[int, int, str]]:
             yield m.start(), m.end(), c[1].lower() + c[2]
 
 
+def overlapping(found: list[tuple[int, int, int]]) -> Callable[[int, int], bool]:
+    """Whether a stretch of the text overlaps one of the spans in ``found``."""
+    by_start = sorted(found, key=lambda s: s[1])
+    starts = [a for _, a, _ in by_start]
+    furthest = list(accumulate((b for _, _, b in by_start), max, initial=0))
+    return lambda a, b: furthest[bisect_left(starts, b)] > a
+
+
 def spans(text: str, contexts: frozenset[str]) -> list[tuple[int, int, int]]:
     """The fixed forms, then the values of learned contexts that don't touch those."""
     found = known(text)
-    return found + [(4, a, b) for a, b, context in introduced(text)
-                    if context in contexts and not any(x < b and a < y for _, x, y in found)]
+    taken = overlapping(found)
+    return found + [(4, a, b) for a, b, context in introduced(text) if context in contexts and not taken(a, b)]
 
 
 def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,9 +109,9 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for text in part:
                 if values := list(introduced(text)):
-                    taken = known(text)
+                    taken = overlapping(known(text))
                     rows += [(context, hashlib.sha256(text[a:b].encode()).hexdigest(),
-                              bool(HEX.fullmatch(text, a, b)) or any(x < b and a < y for _, x, y in taken))
+                              bool(HEX.fullmatch(text, a, b)) or taken(a, b))
                              for a, b, context in values]
             context, value, seed = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_pydict({

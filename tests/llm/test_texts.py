@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
 from collections import Counter
 
@@ -122,3 +123,13 @@ def test_language_model_scores(spark, odd):
     chances = (10.0 ** tree.logs.reshape(-1, suffix_tree_lm.SYMBOLS)[:, :suffix_tree_lm.PAD]).sum(axis=1)
     assert tree.contexts > 10 and abs(chances - 1).max() < 1e-3
     assert tree.score([PROSE * 9])[0] > tree.score([PROSE[::-1] * 9])[0]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_overlaps_with_known_spans_match_brute_force(seed):
+    draw = random.Random(seed)
+    spans = [(0, a, a + draw.randint(1, 9)) for a in draw.choices(range(60), k=draw.randint(0, 8))]
+    taken = pii.overlapping(spans)
+    for a in range(70):
+        for b in range(a + 1, 72):
+            assert taken(a, b) == any(x < b and a < y for _, x, y in spans)
