@@ -18,21 +18,17 @@ def dedup_chat(chat: DataFrame, key: list[str] | None = None, prefer: str = "cha
     """One row per key (nulls match nulls): the smallest ``prefer`` value, nulls last, then the
     smallest remaining columns in table order, nulls last. All columns are kept.
 
-    Written as a grouped ``min`` over a struct of sort keys and payload rather than a window:
-    the aggregate combines copies map-side, so a key with millions of copies (a bot flood)
-    never lands whole in one task.
+    Written as a grouped ``min`` over a struct of the columns rather than a window: the aggregate
+    combines copies map-side, so a key with millions of copies (a bot flood) never lands whole in
+    one task. The columns are read back from that struct, so each is shuffled once.
     """
     key = key or DEDUP_KEY
     cols = chat.columns
-    rest = [c for c in cols if c not in key and c != prefer]
-    order: list[Column] = _asc_nulls_last(F.col(prefer))
-    for c in rest:
-        order += _asc_nulls_last(F.col(c))
-    order_struct = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    payload = F.struct(*[F.col(c) for c in [prefer] + rest])
-    kept = (chat.groupBy(*key)
-            .agg(F.min(F.struct(order_struct.alias("o"), payload.alias("p"))).alias("m")))
-    return kept.select(*[F.col(c) if c in key else F.col(f"m.p.{c}").alias(c) for c in cols])
+    order = [prefer] + [c for c in cols if c not in key and c != prefer]
+    smallest = F.min(F.struct(*[part.alias(f"{kind}{i}") for i, c in enumerate(order)
+                                for kind, part in zip(("null", "value"), _asc_nulls_last(F.col(c)))]))
+    kept = chat.groupBy(*key).agg(smallest.alias("m"))
+    return kept.select(*[F.col(c) if c in key else F.col(f"m.value{order.index(c)}").alias(c) for c in cols])
 
 
 SILVER_CHAT_COLUMNS = ["ts", "channel", "room_id", "msg_type", "user_key", "text", "emotes", "is_sub", "is_mod",
