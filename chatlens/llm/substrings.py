@@ -28,6 +28,8 @@ ANCHOR_BITS = 7  # anchors are strings of 128 bytes
 PLACES = WINDOW - (1 << ANCHOR_BITS) + 1
 #: Lengths of the runs, each a multiple of the next.
 RUNS = (64, 8, 1)
+#: A hash with more than one in so many rows is hot; there are fewer than that many.
+HOT = 1000
 #: Windows of a long text that are looked at together.
 PART = 1 << 19
 _random = np.random.default_rng(7)
@@ -118,9 +120,23 @@ def _units(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBat
 
 
 def _repeated(units: DataFrame, column: str) -> DataFrame:
-    """Hashes that stand at two places or more."""
+    """Hashes that stand at two places or more, and ``n``, how many rows have them."""
     place = F.xxhash64("key", "own")
-    return units.groupBy(column).agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a <> b").select(column)
+    return units.groupBy(column).agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n")
+                                     ).where("a <> b").select(column, "n")
+
+
+def _marked(rows: DataFrame, total: int, hashes: DataFrame, column: str, name: str) -> DataFrame:
+    """``rows`` with a boolean ``name``: whether ``hashes`` (a hash and its ``n``) has the one in ``column``.
+
+    A passage that very many documents share must not gather in one task. The few hot hashes, those of more
+    than one in ``HOT`` of the ``total`` rows, are broadcast, and their rows are dealt out by all they hold.
+    """
+    hot = hashes.where(F.col("n") > total / HOT).select(column, F.lit(True).alias("_hot"))
+    known = hashes.select(F.col(column).alias("_at"), F.lit(True).alias("_known"))
+    at = F.when(F.col("_hot"), F.xxhash64(*rows.columns)).otherwise(F.col(column))
+    return rows.join(F.broadcast(hot), column, "left").withColumn("_at", at).join(known, "_at", "left").select(
+        *rows.columns, F.coalesce("_hot", "_known", F.lit(False)).alias(name))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,20 +172,23 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     long = texts.select("key", "text").where(F.octet_length("text") >= WINDOW)
     places = staged(long.mapInArrow(_anchors, "key binary, place long, gram long"), "anchors")
     twice = places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = places.join(twice, "gram").groupBy("key").agg(F.collect_set("place").alias("places"))
+    near = _marked(places, places.count(), twice, "gram", "twice").where("twice").groupBy("key").agg(
+        F.collect_set("place").alias("places"))
     everything = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.octet_length("text") - 1).cast("long").alias("last")))
     around = staged(long.dropDuplicates(["key"]).join(near, "key").withColumn("todo", everything), "around")
     found, todo = None, around
     for run in RUNS:
         units = staged(todo.mapInArrow(partial(_units, run=run), UNIT), f"runs-{run}")
-        outer = _repeated(units.where("outer <> 0"), "outer").withColumn("all", F.lit(True))
-        judged = staged(units.join(_repeated(units, "inner"), "inner").join(outer, "outer", "left").select(
-            "key", "first", "last", "inner", F.coalesce("all", F.lit(False)).alias("all")), f"judged-{run}")
+        total = units.count()
+        again = _marked(units, total, _repeated(units, "inner"), "inner", "again").where("again").drop("again")
+        judged = staged(_marked(again, total, _repeated(units.where("outer <> 0"), "outer"), "outer", "all").select(
+            "key", "first", "last", "inner", "all"), f"judged-{run}")
         own = judged.where("all").select("key", "first", "last")
         found = own if found is None else found.union(own)
         # Decided runs go on where an undecided one may match a part of them.
-        open_ = judged.where("not all").select("inner").distinct()
-        left = judged.join(open_, "inner").groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("todo"))
+        open_ = judged.groupBy("inner").agg(F.count(F.lit(1)).alias("n"), F.bool_and("all").alias("all")).where("not all")
+        left = _marked(judged, total, open_, "inner", "open").where("open").groupBy("key").agg(
+            F.collect_list(F.struct("first", "last")).alias("todo"))
         todo = around.drop("todo").join(left, "key")
     spans = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("found"))
     return around.select("key", "text").join(spans, "key").mapInArrow(
