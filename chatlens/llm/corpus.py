@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 from chatlens.session import run_folder
 
 CHUNK_CHARS = 1 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Tables that this process has staged, and their folders.
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
@@ -20,10 +24,26 @@ def documents(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet in the shared folder and read back: later steps start from
-    stored rows, so a lost executor costs a re-read and never a recomputation of the lineage."""
-    path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored rows, so a lost executor costs a re-read and never a recomputation of the lineage. The
+    shuffle files behind the table have served their purpose by then and are removed."""
+    spark, path = df.sparkSession, run_folder(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    table = spark.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes the stored rows of tables that :func:`staged` has returned and nothing reads any more."""
+    for table in tables:
+        spark = table.sparkSession
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

@@ -21,12 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.corpus import documents, staged
+from chatlens.llm.corpus import discard, documents, staged
 
 WINDOW = 400
 ANCHOR_BITS = 7  # anchors are strings of 128 bytes
 PLACES = WINDOW - (1 << ANCHOR_BITS) + 1
-#: Lengths of the runs, each a multiple of the next.
+#: Lengths of the runs, each a multiple of the next, down to 1.
 RUNS = (64, 8, 1)
 #: A hash with more than one in so many rows is hot; there are fewer than that many.
 HOT = 1000
@@ -89,15 +89,15 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "gram": np.concatenate(grams)})
 
 
-UNIT = "key binary, first long, last long, inner long, outer long, own long"
+UNIT = "id long, first long, last long, inner long, outer long, own long"
 
 
 def _units(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBatch]:
     """The undecided windows (``first`` to ``last``) in runs around their anchors, with the hashes
     of what all windows of the run have in common (``inner``) and of all its bytes (``outer``)."""
     for batch in batches:
-        keys, columns = [], []
-        for key, text, places, todo in _rows(batch, "key", "text", "places", "todo"):
+        ids, columns = [], []
+        for id_, text, places, todo in _rows(batch, "id", "text", "places", "todo"):
             places, marks = np.array(places, np.int64), np.zeros(len(text) + 1, np.int64)
             for x in todo:
                 marks[x["first"]] += 1
@@ -112,18 +112,18 @@ def _units(batches: Iterator[pa.RecordBatch], run: int) -> Iterator[pa.RecordBat
                 inner = hashes.of(low + run - 1, WINDOW - run + 1)
                 whole = (low >= 0) & (low + run - 1 + WINDOW <= hashes.size)
                 outer = np.where(whole, hashes.of(np.where(whole, low, 0), WINDOW + run - 1) if hashes.size >= WINDOW + run - 1 else 0, 0)
-                keys += [key] * len(first)
+                ids += [id_] * len(first)
                 columns.append((live[first] + begin, live[last] + begin, inner, outer, low + begin))
         first, last, inner, outer, own = (np.concatenate([np.zeros(0, np.int64), *c]) for c in zip(*columns)) if columns else [np.zeros(0, np.int64)] * 5
-        yield pa.RecordBatch.from_pydict({"key": pa.array(keys, pa.binary()), "first": first, "last": last,
+        yield pa.RecordBatch.from_pydict({"id": pa.array(ids, pa.int64()), "first": first, "last": last,
                                           "inner": inner, "outer": outer, "own": own})
 
 
 def _repeated(units: DataFrame, column: str) -> DataFrame:
-    """Hashes that stand at two places or more, and ``n``, how many rows have them."""
-    place = F.xxhash64("key", "own")
-    return units.groupBy(column).agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n")
-                                     ).where("a <> b").select(column, "n")
+    """Hashes that stand at two places or more, and ``n``, how many rows have them; stored, as they are read twice."""
+    place = F.xxhash64("id", "own")
+    counted = units.groupBy(column).agg(F.min(place).alias("a"), F.max(place).alias("b"), F.count(F.lit(1)).alias("n"))
+    return staged(counted.where("a <> b").select(column, "n"), f"repeated-{column}")
 
 
 def _marked(rows: DataFrame, total: int, hashes: DataFrame, column: str, name: str) -> DataFrame:
@@ -171,27 +171,35 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
     """
     long = texts.select("key", "text").where(F.octet_length("text") >= WINDOW)
     places = staged(long.mapInArrow(_anchors, "key binary, place long, gram long"), "anchors")
-    twice = places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    twice = staged(places.groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
     near = _marked(places, places.count(), twice, "gram", "twice").where("twice").groupBy("key").agg(
         F.collect_set("place").alias("places"))
     everything = F.array(F.struct(F.lit(0).cast("long").alias("first"), (F.octet_length("text") - 1).cast("long").alias("last")))
-    around = staged(long.dropDuplicates(["key"]).join(near, "key").withColumn("todo", everything), "around")
+    around = staged(long.dropDuplicates(["key"]).join(near, "key").withColumn("todo", everything).withColumn(
+        "id", F.monotonically_increasing_id()), "around")
+    discard(places, twice)
     found, todo = None, around
     for run in RUNS:
         units = staged(todo.mapInArrow(partial(_units, run=run), UNIT), f"runs-{run}")
         total = units.count()
-        again = _marked(units, total, _repeated(units, "inner"), "inner", "again").where("again").drop("again")
+        runs = units.select("id", "first", "last", "inner", "outer")
+        again = _marked(runs, total, _repeated(units, "inner"), "inner", "again").where("again").drop("again")
+        if run == 1:  # single windows: those that occur again repeat, and no other is left
+            found = found.union(again.select("id", "first", "last"))
+            break
         judged = staged(_marked(again, total, _repeated(units.where("outer <> 0"), "outer"), "outer", "all").select(
-            "key", "first", "last", "inner", "all"), f"judged-{run}")
-        own = judged.where("all").select("key", "first", "last")
+            "id", "first", "last", "inner", "all"), f"judged-{run}")
+        discard(units)
+        own = judged.where("all").select("id", "first", "last")
         found = own if found is None else found.union(own)
         # Decided runs go on where an undecided one may match a part of them.
-        open_ = judged.groupBy("inner").agg(F.count(F.lit(1)).alias("n"), F.bool_and("all").alias("all")).where("not all")
-        left = _marked(judged, total, open_, "inner", "open").where("open").groupBy("key").agg(
+        open_ = staged(judged.groupBy("inner").agg(F.count(F.lit(1)).alias("n"), F.bool_and("all").alias("all")).where(
+            "not all").select("inner", "n"), f"open-{run}")
+        left = _marked(judged.drop("all"), total, open_, "inner", "open").where("open").groupBy("id").agg(
             F.collect_list(F.struct("first", "last")).alias("todo"))
-        todo = around.drop("todo").join(left, "key")
-    spans = found.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("found"))
-    return around.select("key", "text").join(spans, "key").mapInArrow(
+        todo = around.drop("todo").join(left, "id")
+    spans = found.groupBy("id").agg(F.collect_list(F.struct("first", "last")).alias("found"))
+    return around.select("id", "key", "text").join(spans, "id").mapInArrow(
         _cut, "key binary, kept binary, spans array<struct<start: bigint, end: bigint>>")
 
 
