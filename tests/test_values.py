@@ -33,3 +33,8 @@ def test_replay_numbers_follow_time(spark, odd_dir):
     for _, messages in groupby(sorted(rows, key=lambda r: (r["key"], r["seq"])), key=lambda r: r["key"]):
         times = [json.loads(m["value"])["ts"] for m in messages]
         assert times == sorted(times)
+
+
+def test_text_counts_half_beside_emotes_that_have_a_score(spark, odd_dir):
+    rows = warehouse.blend_sentiment_job(spark, odd_dir).select("emote_score", "text_weight").distinct().collect()
+    assert {(r["emote_score"] is None, r["text_weight"]) for r in rows} == {(True, 1.0), (False, 0.5)}
