@@ -1,11 +1,11 @@
-"""License scan: which blocks of text repeat the wording of a known license.
-
-An exact set-similarity join between blocks (lines, and windows of long lines) and license
-templates. A block matches when it holds at least ``CONTAINED`` of a template's words. Words are
-ordered by how often the corpus uses them, the rarest first. Then a matching block must hold one of
-the template's first few words (prefix filter), have enough words (length filter), and still have
-enough of the template after the place where the first common word stands (positional filter).
-Most blocks hold none of those rare words and are never compared.
+"""License scan: which texts repeat the wording of a known license.
+
+An exact set-similarity join between stretches of text and license templates. A stretch may begin at
+any word and goes on over line breaks, since licenses are mostly wrapped. It matches when it holds at
+least ``CONTAINED`` of a template's words. It has ``REACH`` times the template's length: licenses
+share most of their words, so over a longer stretch one would pass for another. Words are ordered by
+how often the corpus uses them, the rarest first. Then a matching text must hold one of the template's
+first few words (prefix filter). Most texts hold none of those rare words and are never compared.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from chatlens.llm.corpus import chunks, documents
 
 CONTAINED = 0.8
-#: Words of a block; longer lines are cut into blocks that overlap by half.
-BLOCK_WORDS = 120
+#: Length of a stretch, in lengths of the template that it is compared with.
+REACH = 2
 #: Phrases whose places are counted, and their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 #: Sentences that stand in the licenses themselves or in the notices they ask for.
@@ -68,36 +68,43 @@ def word_order(docs: DataFrame) -> dict[str, int]:
     return {w: i for i, w in enumerate(sorted(VOCABULARY, key=lambda w: (counted.get(w, 0), w)))}
 
 
+def together(text: list[str], tokens: frozenset[str], reach: int) -> int:
+    """The most of ``tokens`` that occur within ``reach`` words of the text."""
+    places = [(at, word) for at, word in enumerate(text) if word in tokens]
+    held: Counter = Counter()
+    first = most = 0
+    for at, word in places:
+        held[word] += 1
+        while places[first][0] <= at - reach:
+            left = places[first][1]
+            held[left] -= 1
+            if not held[left]:
+                del held[left]
+            first += 1
+        most = max(most, len(held))
+    return most
+
+
 class Templates:
-    """The templates as sets in the corpus's word order, found by their first words."""
+    """The templates as sets, found by their first words in the corpus's word order."""
 
     def __init__(self, order: dict[str, int]):
-        self.order, self.by_word = order, {}
+        self.by_word: dict[str, list[tuple[str, frozenset[str], int, int]]] = {}
         for label, text in TEMPLATES.items():
             tokens = sorted(set(words(text)), key=order.__getitem__)
             needed = math.ceil(CONTAINED * len(tokens))
-            for at, word in enumerate(tokens[:len(tokens) - needed + 1]):
-                self.by_word.setdefault(word, []).append((label, frozenset(tokens), needed, at))
-
-    def match(self, block: list[str]) -> dict[str, float]:
-        """The templates that the block contains, and the part of their words it holds."""
-        found, held = {}, set(block)
-        for word in held & self.by_word.keys():
-            for label, tokens, needed, at in self.by_word[word]:
-                if len(held) >= needed and len(tokens) - at >= needed and label not in found:
-                    if (common := len(tokens & held)) >= needed:
-                        found[label] = common / len(tokens)
-        return found
+            for word in tokens[:len(tokens) - needed + 1]:
+                self.by_word.setdefault(word, []).append((label, frozenset(tokens), needed, REACH * len(words(text))))
 
-    def scan(self, text: str, all_words: list[str]) -> dict[str, float]:
+    def scan(self, text: list[str]) -> dict[str, float]:
+        """The templates that the text repeats, and the largest part of their words in one stretch."""
         found: dict[str, float] = {}
-        if self.by_word.keys().isdisjoint(all_words):
+        if self.by_word.keys().isdisjoint(text):
             return found
-        for line in text.split("\n"):
-            w = words(line)
-            for at in range(0, max(len(w) - BLOCK_WORDS // 2, 1), BLOCK_WORDS // 2):
-                for label, part in self.match(w[at:at + BLOCK_WORDS]).items():
-                    found[label] = max(part, found.get(label, 0))
+        held = set(text)
+        for label, tokens, needed, reach in {t for word in held & self.by_word.keys() for t in self.by_word[word]}:
+            if len(tokens & held) >= needed and (most := together(text, tokens, reach)) >= needed:
+                found[label] = most / len(tokens)
         return found
 
 
@@ -126,7 +133,7 @@ def _scanned(batches: Iterator[pa.RecordBatch], order: dict[str, int]) -> Iterat
         for part in chunks(batch.column("text")):
             for text in part:
                 w = words(text)
-                base, found = places(w), templates.scan(text, w)
+                base, found = places(w), templates.scan(w)
                 labels, starts = {label for _, label in base}, [at for at, _ in base]
                 rows.append((len(w), len(base), min(starts, default=None), max(starts, default=None),
                              ",".join(sorted(labels)), ",".join(sorted(labels | found.keys())),
@@ -139,7 +146,7 @@ def _scanned(batches: Iterator[pa.RecordBatch], order: dict[str, int]) -> Iterat
 def licenses(docs: DataFrame) -> DataFrame:
     """Per document: its words, the places of license phrases (number, first and last word), their
     labels, the labels with those of matching templates, and ``score``: 1 with a phrase, else the
-    largest part of a template found in one block. A null or empty text has none of them."""
+    largest part of a template found in one stretch. A null or empty text has none of them."""
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
         partial(_scanned, order=word_order(docs)), f"doc_id {kind}, {FIELDS}")

@@ -6,6 +6,7 @@ import hashlib
 import math
 import random
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -110,6 +111,23 @@ def test_license_phrases_and_wording(spark, odd):
     assert {r.n_base for r in licenses.licenses(odd).collect()} == {0}
 
 
+def test_license_wording_over_several_lines(spark):
+    wrapped = lambda text, width: textwrap.fill(text, width, initial_indent=" * ", subsequent_indent=" * ")
+    rows = [(f"{label} {width}", f"{PROSE * 9}\n{wrapped(text, width)}\n{PROSE * 9}")
+            for label, text in licenses.TEMPLATES.items() for width in (24, 40, 75)]
+    got = {r.doc_id: r.labels.split(",") for r in licenses.licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()}
+    assert len(got) == len(rows) and all(name.split()[0] in labels for name, labels in got.items())
+
+
+def test_licenses_that_share_words_are_told_apart(spark):
+    text = (licenses.TEMPLATES["mit-grant"] + " to deal in the Software without restriction, including the rights to use, copy, modify, merge, "
+            "publish, distribute and/or sell copies, provided that this notice is kept. There is no warranty of fitness for a "
+            "particular purpose or in connection with the Software.")
+    for width in (40, 75, 1000):
+        docs = spark.createDataFrame([(1, textwrap.fill(text, width))], "doc_id long, text string")
+        assert licenses.licenses(docs).first().labels == "mit-grant"
+
+
 def test_language_model_scores(spark, odd):
     train = odd.where("doc_id % 2 = 0")
     rows = suffix_tree_lm.scored(odd, train).collect()
