@@ -23,11 +23,22 @@ from pyspark.sql import functions as F
 
 from chatlens.llm.corpus import chunks, documents
 
-#: 1: the word counts, 0: it may differ.
-MASKS = ("1101100111", "1110010111", "1011101011")
 #: Words that must be laid over each other, or the whole item if it is shorter.
 STRETCH = 13
 SIMILARITY = 0.8
+#: Masks by the words of a stretch. 1: the word counts, 0: it may differ. Whichever words are replaced,
+#: as many as ``SIMILARITY`` allows, one of the stretch's masks fits somewhere between them.
+MASKS = {
+    5: ("1111", "10111", "11011", "11101"),
+    6: ("1111", "11011"),
+    7: ("11111", "110111", "111101"),
+    8: ("110111", "111011"),
+    9: ("1101111", "1111011"),
+    10: ("111011", "1101011", "1110011"),
+    11: ("1111011", "110001111", "1101100011"),
+    12: ("1111011", "11001111", "11101011"),
+    13: ("11110111", "1100111011", "11101001011"),
+}
 #: Items with fewer words can't be told from chance and are left out.
 LEAST_WORDS = 5
 ITEMS = 20_000
@@ -50,7 +61,7 @@ class Index:
         self.seeds: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
         by_mask: dict[str, list[int]] = {}
         for n, item in enumerate(self.items):
-            for mask in [m for m in MASKS if len(m) <= len(item)] or ["1" * len(item)]:
+            for mask in MASKS[min(len(item), STRETCH)]:
                 by_mask.setdefault(mask, []).append(n)
         for mask, members in by_mask.items():
             places = np.array([i for i, x in enumerate(mask) if x == "1"])

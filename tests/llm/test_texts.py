@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import random
 import re
@@ -90,6 +91,23 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.decontaminated(docs, benchmark.limit(0)).count() == 5
 
 
+@pytest.mark.parametrize("size", [*range(5, 14), 30])
+def test_benchmark_passages_with_any_words_replaced(size):
+    item = [f"w{i}" for i in range(size)]
+    index = decontaminate.Index([(7, " ".join(item))])
+    stretch = min(size, decontaminate.STRETCH)
+    allowed = stretch - math.ceil(decontaminate.SIMILARITY * stretch)
+
+    def passages(replaced):
+        return [" ".join(["before", *["other" if i in at else w for i, w in enumerate(item[first:first + stretch])], "after"])
+                for first in {0, (size - stretch) // 2, size - stretch}
+                for at in itertools.combinations(range(stretch), replaced)]
+
+    for replaced in range(allowed + 1):
+        assert set(index.match(passages(replaced))) == {(7, stretch - replaced, size)}
+    assert set(index.match(passages(allowed + 1))) == {None}
+
+
 def test_languages_are_told_apart(spark):
     words = {"a": "ka ri to mu ne so hi".split(), "b": "schlo brag wurf dent klamm zust".split()}
     text = lambda lang, i: " ".join(words[lang][(i * k * k + k) % len(words[lang])] for k in range(1, 60))
