@@ -5,6 +5,9 @@ E-mail and IP addresses, card and phone numbers have forms that can be stated. O
 ``token: ``. Those contexts are learned from the corpus. What is known to be an identifier lends
 its score to the contexts it occurs in, and a context lends its own to everything it introduces;
 after a few turns the contexts with a high score mark identifiers nobody has listed.
+
+How many contexts are learned depends on the corpus alone. They stay in a table, and tasks look up
+``CONTEXTS`` of them at a time, so the size of what is sent has a fixed bound.
 """
 
 from __future__ import annotations
@@ -39,10 +42,9 @@ LEAST_VALUE = 6
 HEX = re.compile(r"(?=.*[a-fA-F])[0-9a-fA-F]{16,}")
 TURNS = 3
 CONFIDENT = 0.6
-#: Different values that a context must introduce, and its least share of all introduced values.
-#: The share bounds the number of contexts that can be learned.
+#: Different values that a context must introduce.
 LEAST_VALUES = 3
-LEAST_SHARE = 1 / 20_000
+CONTEXTS = 200_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -119,37 +121,54 @@ def _values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "seed": pa.array(seed, pa.bool_())})
 
 
-def learned_contexts(docs: DataFrame) -> frozenset[str]:
-    """The contexts that introduce identifiers, by scores that go back and forth between contexts
-    and the values they introduce. At most one over ``LEAST_SHARE`` contexts can qualify."""
+def learned_contexts(docs: DataFrame) -> DataFrame:
+    """``context``: those that introduce identifiers, by scores that go back and forth between
+    contexts and the values they introduce. How common a context is doesn't matter."""
     found = docs.select("text").mapInArrow(_values, "context string, value string, seed boolean")
     edges = staged(found.groupBy("context", "value").agg(
-        F.count(F.lit(1)).alias("n"), F.max("seed").cast("double").alias("seed")), "contexts")
+        F.max("seed").cast("double").alias("seed")), "contexts")
     values = edges.groupBy("value").agg(F.max("seed").alias("score"))
     for _ in range(TURNS):
         contexts = edges.join(values, "value").groupBy("context").agg(
             (F.sum("score") / (F.count(F.lit(1)) + 1)).alias("weight"),
-            F.count(F.lit(1)).alias("values"), F.sum("n").alias("n"))
+            F.count(F.lit(1)).alias("values"))
         values = edges.join(contexts.select("context", "weight"), "context").groupBy("value").agg(
             F.greatest(F.max("seed"), F.max("weight")).alias("score"))
-    total = edges.agg(F.sum("n")).first()[0] or 0
-    return frozenset(row.context for row in contexts.where(
-        (F.col("weight") >= CONFIDENT) & (F.col("values") >= LEAST_VALUES)
-        & (F.col("n") >= LEAST_SHARE * total)).select("context").collect())
+    return staged(contexts.where((F.col("weight") >= CONFIDENT) & (F.col("values") >= LEAST_VALUES)).select(
+        "context"), "learned-contexts")
+
+
+def _marked(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [{context for _, _, context in introduced(text)} & contexts
+                 for part in chunks(batch.column("text")) for text in part]
+        more = [[*before, *new] for before, new in zip(batch.column("_contexts").to_pylist(), found)]
+        yield add_columns(batch, _contexts=pa.array(more, pa.list_(pa.string())))
+
+
+def marked(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """``docs`` and ``_contexts``, the learned contexts that occur in each text."""
+    docs = docs.withColumn("_contexts", F.array().cast("array<string>"))
+    blocks = -(-contexts.count() // CONTEXTS)
+    for block in range(blocks):
+        mine = contexts.where(F.pmod(F.xxhash64("context"), F.lit(blocks)) == block)
+        docs = docs.mapInArrow(partial(_marked, contexts=frozenset(row.context for row in mine.collect())), docs.schema)
+    return docs
 
 
-def _found(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> Iterator[pa.RecordBatch]:
+def _found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
     for batch in batches:
-        rows = [[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans(text, contexts)]
-                for part in chunks(batch.column("text")) for text in part]
+        texts = (text for part in chunks(batch.column("text")) for text in part)
+        rows = [[{"kind": KINDS[k], "start": a, "end": b} for k, a, b in spans(text, frozenset(contexts))]
+                for text, contexts in zip(texts, batch.column("_contexts").to_pylist())]
         yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "spans": pa.array(rows, names)})
 
 
-def _redacted(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> Iterator[pa.RecordBatch]:
-    def clean(text: str | None) -> str | None:
+def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def clean(text: str | None, contexts: list[str]) -> str | None:
         out, at = [], 0
-        for kind, a, b in sorted(spans(text or "", contexts), key=lambda s: s[1:]):
+        for kind, a, b in sorted(spans(text or "", frozenset(contexts)), key=lambda s: s[1:]):
             if b > at:
                 out += [text[at:a], f"<{KINDS[kind]}>" if a >= at else ""]
                 at = b
@@ -159,24 +178,24 @@ def _redacted(batches: Iterator[pa.RecordBatch], contexts: frozenset[str]) -> It
         at = 0
         for part in chunks(batch.column("text")):
             own = batch.slice(at, len(part))
-            yield add_columns(own, text=pa.array(map(clean, own.column("text").to_pylist()), pa.string()))
+            texts = map(clean, own.column("text").to_pylist(), own.column("_contexts").to_pylist())
+            yield add_columns(own.drop_columns(["_contexts"]), text=pa.array(texts, pa.string()))
             at += len(part)
 
 
-def personal_data(docs: DataFrame, contexts: frozenset[str]) -> DataFrame:
+def personal_data(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans``: kind, start and end (exclusive) in code points, by kind and start.
     A null or empty text has none."""
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        partial(_found, contexts=contexts),
-        f"doc_id {kind}, spans array<struct<kind: string, start: bigint, end: bigint>>")
+    return marked(docs.select("doc_id", "text"), contexts).mapInArrow(
+        _found, f"doc_id {kind}, spans array<struct<kind: string, start: bigint, end: bigint>>")
 
 
-def redacted(docs: DataFrame, contexts: frozenset[str]) -> DataFrame:
+def redacted(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     """``docs`` with each span in ``text`` replaced by its kind in angle brackets."""
     columns = docs.columns
-    return docs.select("text", *[c for c in columns if c != "text"]).mapInArrow(
-        partial(_redacted, contexts=contexts), docs.select(*[c for c in columns if c != "text"], "text").schema
+    return marked(docs, contexts).mapInArrow(
+        _redacted, docs.select(*[c for c in columns if c != "text"], "text").schema
     ).select(columns)
 
 

@@ -66,7 +66,8 @@ def test_personal_data_in_fixed_forms(odd):
     found = [(pii.KINDS[k], text[a:b]) for k, a, b in pii.known(text)]
     assert found == [("email", "a.b@c-d.example.org"), ("email", "a@b.c"), ("ip", "1.2.3.4"), ("ip", "1.2.3.4"),
                      ("ip", "000001.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
-    assert all(row.spans == [] for row in pii.personal_data(odd, frozenset()).collect())
+    none = odd.sparkSession.createDataFrame([], "context string")
+    assert all(row.spans == [] for row in pii.personal_data(odd, none).collect())
 
 
 def test_contexts_find_identifiers_without_a_form(spark):
@@ -74,11 +75,24 @@ def test_contexts_find_identifiers_without_a_form(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*known, "my account=K8812345 here", "page: 1234567", None])],
                                  "doc_id long, text string")
     contexts = pii.learned_contexts(docs)
-    assert contexts == {"account="}
+    assert [r.context for r in contexts.collect()] == ["account="]
     texts = [r.text for r in pii.redacted(docs, contexts).orderBy("doc_id").collect()]
     assert texts[9:] == ["my account=<identifier> here", "page: 1234567", None]
 
 
+def test_rare_contexts_are_learned_beside_masses_of_other_values(spark, monkeypatch):
+    secrets = [f"{name}={hashlib.md5(f'{name}{i}'.encode()).hexdigest()}" for name in ("account", "secret") for i in range(9)]  # made up
+    log = [" ".join(f"id={i}" for i in range(first, first + 20_000)) for first in range(100_000, 500_000, 20_000)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*secrets, "account=K8812345 secret=9911x22 id=123456", *log])],
+                                 "doc_id long, text string")
+    contexts = pii.learned_contexts(docs)
+    assert {r.context for r in contexts.collect()} == {"account=", "secret="}
+    for size in (pii.CONTEXTS, 1):  # looked up at once, and one by one
+        monkeypatch.setattr(pii, "CONTEXTS", size)
+        texts = {r.doc_id: r.text for r in pii.redacted(docs, contexts).where("doc_id <= 18").collect()}
+        assert texts[18] == "account=<identifier> secret=<identifier> id=123456"
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = "seven grey horses crossed the frozen lake before dawn while nobody in the village was awake to see them"
     changed = item.replace("frozen", "icy").replace("nobody", "someone")
