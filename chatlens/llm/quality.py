@@ -25,6 +25,9 @@ MAX_REPEATED_PERCENT = 50
 BUCKETS = 1 << 16
 #: Good documents whose n-grams make up the trusted side, chosen by a hash of their id.
 TRUSTED_DOCUMENTS = 20_000
+#: Weight of the whole corpus's distribution within the trusted one, in n-grams. With few trusted
+#: documents most n-grams are missing there by chance, which then says little against a document.
+SMOOTHING = 6 * BUCKETS
 #: Mean log ratio per n-gram from which a document is kept.
 THRESHOLD = -0.07
 
@@ -90,8 +93,8 @@ def weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     table = filled.agg(
         F.sort_array(F.collect_list(F.struct("bucket", "raw", "good"))).alias("t"),
         F.sum("raw").alias("n_raw"), F.sum("good").alias("n_good"))
-    ratio = lambda x: (F.log((x.good + 1) / (F.col("n_good") + BUCKETS))
-                       - F.log((x.raw + 1) / (F.col("n_raw") + BUCKETS)))
+    chance = lambda x: (x.raw + 1) / (F.col("n_raw") + BUCKETS)
+    ratio = lambda x: F.log((x.good / chance(x) + SMOOTHING) / (F.col("n_good") + SMOOTHING))
     return table.select(F.transform("t", lambda x: F.when(F.col("n_good") > 0, ratio(x)).otherwise(
         0.0).cast("float")).alias("weights"))
 

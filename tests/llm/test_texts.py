@@ -60,6 +60,17 @@ def test_quality_prefers_what_resembles_trusted_text(spark):
     assert min(scores[i] for i in range(30)) > max(scores[i] for i in range(30, 60))
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_good_documents_are_kept_whatever_the_size_of_the_corpus(spark, size):
+    draw = random.Random(size)
+    text = lambda kind: " ".join(f"{kind}{draw.randrange(3000)}" for _ in range(200))
+    docs = spark.createDataFrame([(i, text("good" if i % 2 else "bad")) for i in range(size)], "doc_id long, text string")
+    model = quality.weights(docs, docs.where("doc_id % 2 = 1 and doc_id % 5 > 0"))
+    kept = {r.doc_id for r in quality.accepted(docs, model).collect()}
+    assert kept >= set(range(1, size, 2))
+    assert size < 1000 or kept == set(range(1, size, 2))
+
+
 def test_personal_data_in_fixed_forms(odd):
     text = ("a.b@c-d.example.org x@y 1.2.3.4 300.1.1.1 1.2.3.4.5 card 4111 1111 1111 1111 or 4111111111111112 "
             "+1 (555) 010-9999 +12 @@a@b.c 000001.2.3.4")  # made up for the test
