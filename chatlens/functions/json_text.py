@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def is_json_object(text: Column) -> Column:
-    """Whether the whole text is one JSON object; false for null.
+    """Whether the whole text is one JSON object; false for null. An object may repeat a key.
 
-    The JSON functions stop at the end of the first value and accept single quotes. Wrapped in an
-    array and parsed strictly, a text with anything after the object no longer passes for one.
+    The JSON functions stop at the end of the first value. As the first of two values in an array, and with
+    a brace at its end, a text with anything behind the object no longer passes for one.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(F.try_parse_json(wrapped).isNotNull() & (F.json_array_length(wrapped) == 1)
-                      & F.json_object_keys(text).isNotNull(), F.lit(False))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), "array<map<string,string>>", STRICT)
+    return F.coalesce((F.size(parsed) == 2) & parsed[0].isNotNull()
+                      & F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.lit(False))

@@ -32,10 +32,10 @@ def epoch_to_date(ts: Column) -> Column:
 def raid_viewers(event_info: Column) -> Column:
     """The ``viewerCount`` of a JSON payload as an int, accepting only plain digit strings.
 
-    Missing keys, JSON null, invalid JSON, signs, spaces, points and values beyond 32 bits
+    Of a repeated key the last value counts. Missing keys, JSON null, invalid JSON, signs, spaces, points and values beyond 32 bits
     all give null.
     """
-    raw = F.when(is_json_object(event_info), F.get_json_object(event_info, "$.viewerCount"))
+    raw = F.when(is_json_object(event_info), F.from_json(event_info, "viewerCount string")["viewerCount"])
     return F.when(raw.rlike(DIGITS_ONLY), raw.try_cast("int"))
 
 
