@@ -16,8 +16,10 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import cache, partial
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,10 @@ END = 0
 WORDS = 400_000
 #: Completed sequences after which the search for a better plan ends.
 STEPS = 3000
-#: Ways to complete a sequence that are tried before going back further.
-BRANCHES = 8
+#: Ways to complete a sequence that are looked at, and those among them that are tried.
+LOOKED_AT, BRANCHES = 200, 8
+#: Completed sequences from one best-fit packing of the rest to the next.
+REFIT = 20
 BLANK = re.compile(r"[ \n\r\t]+")
 
 
@@ -141,28 +145,29 @@ def _dominated(counts: np.ndarray, filling: Filling, free: int) -> bool:
 
 def completions(counts: np.ndarray, room: int, waste: int) -> Iterator[Filling]:
     """The ways to fill ``room`` with the pieces in ``counts`` (their number by length) that leave at most ``waste``
-    free and that no other way dominates, the fullest first."""
+    free and that no other way dominates, the fullest first, among the first ``LOOKED_AT``."""
     sums = _sums(counts, room)
-    for free in range(min(waste, room) + 1):
-        for filling in _exact(counts, sums, room - free):
-            if not _dominated(counts, filling, free):
-                yield filling
+    ways = chain.from_iterable(((free, filling) for filling in _exact(counts, sums, room - free))
+                               for free in range(min(waste, room) + 1))
+    return (filling for free, filling in islice(ways, LOOKED_AT) if not _dominated(counts, filling, free))
 
 
 def _best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, Filling]]:
     """Sequences (how many, lengths) that each begin with the longest piece left and take the longest that fits."""
-    counts, plan = counts.copy(), []
-    left = np.flatnonzero(counts).tolist()
-    while left:
-        room, filling, i = capacity, [], len(left) - 1
-        while i >= 0:
-            length = left[i]
-            if length <= room:
-                filling.append((length, min(int(counts[length]), room // length)))
-                room -= length * filling[-1][1]
+    left, plan = {int(x): int(counts[x]) for x in np.flatnonzero(counts)}, []
+    lengths = sorted(left)
+    while lengths:
+        room, filling, i = capacity, [], len(lengths)
+        while room and (i := bisect_right(lengths, room, hi=i)):
             i -= 1
-        plan.append((_use(counts, tuple(filling)), tuple(filling)))
-        left = [length for length in left if counts[length]]
+            filling.append((lengths[i], min(left[lengths[i]], room // lengths[i])))
+            room -= lengths[i] * filling[-1][1]
+        times = min(left[length] // n for length, n in filling)
+        for length, n in filling:
+            left[length] -= n * times
+            if not left[length]:
+                lengths.pop(bisect_left(lengths, length))
+        plan.append((times, tuple(filling)))
     return plan
 
 
@@ -217,8 +222,8 @@ def planned(counts: np.ndarray, capacity: int = CAPACITY, steps: int = STEPS) ->
         longer = [*plan, (times, option[1])]
         spent = waste + times * (capacity - sum(length * n for length, n in option[1]))
         if spent <= allowed():
-            whole = longer + _best_fit(after, capacity)
-            best = min(best, whole, key=_number)
+            if len(longer) % REFIT == 0 or after.sum() <= REFIT:
+                best = min(best, longer + _best_fit(after, capacity), key=_number)
             stack.append((after, longer, spent, None))
     return best
 
