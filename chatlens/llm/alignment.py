@@ -39,8 +39,10 @@ PART = 1 << 16
 RANGE = 1 << 15
 #: Fragments that one task composes at a time.
 FAN = 16
+#: Characters that are aligned at a time.
+CHARS = 1 << 18
 #: New words after which a worker forgets those that did not return.
-WORDS = 300_000
+WORDS = 150_000
 #: Pairs of ids whose counts are sent to the tasks, the commonest first. The others are joined.
 COMMON = 1 << 20
 #: Links of a group that are listed one by one; larger groups are first counted by id.
@@ -48,9 +50,9 @@ LISTED = 256
 #: An id pair as one number.
 PAIR = 1 << 32
 CUT = re.compile(r"(?<=\S) (?=\S)")
-NAMES = ("a_ids", "b_ids", "a_sizes", "b_sizes")
+NAMES = ("a_tokens", "b_tokens")
 SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
-FRAGMENT = "a_ids array<int>, b_ids array<int>, a_sizes array<int>, b_sizes array<int>"
+FRAGMENT = "a_tokens array<int>, b_tokens array<int>"
 
 
 @dataclass(frozen=True)
@@ -111,36 +113,35 @@ def encoder(tokenizers: Tokenizers) -> Encoder:
     return Encoder(tokenizers)
 
 
-def grouped(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sizes, in tokens of each stream, of what lies between shared ends; the last size is what stays open."""
-    cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    sizes = lambda ends: np.diff(np.searchsorted(ends, cuts, side="right"), prepend=0, append=len(ends)).astype(np.int32)
-    return sizes(a_ends), sizes(b_ends)
-
-
 def fragments(a_ids: np.ndarray, a_lengths: np.ndarray, b_ids: np.ndarray, b_lengths: np.ndarray,
-              width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The fragments of two token streams (ids and lengths in bytes) over the same bytes, one for each range of ``width`` bytes: ids of both streams, then sizes as :func:`grouped` gives them. A token belongs to
-    the range in which it ends."""
+              width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The fragments of two token streams (ids and lengths in bytes) over the same bytes, one for each range of
+    ``width`` bytes. A token belongs to the range in which it ends. A fragment holds the tokens of both streams as
+    twice the id, plus one where a group ends: what stands before the first such mark may continue an earlier
+    group, and what stands behind the last one stays open."""
     a_ends, b_ends = np.cumsum(a_lengths), np.cumsum(b_lengths)
     edges = np.arange(width, int(a_ends[-1]) + width if len(a_ends) else 1, width)
     at_a, at_b = (np.append(0, np.searchsorted(ends, edges, side="right")) for ends in (a_ends, b_ends))
     for i in range(len(edges)):
         own_a, own_b = slice(at_a[i], at_a[i + 1]), slice(at_b[i], at_b[i + 1])
-        yield a_ids[own_a], b_ids[own_b], *grouped(a_ends[own_a], b_ends[own_b])
+        cuts = np.intersect1d(a_ends[own_a], b_ends[own_b], assume_unique=True)
+        tokens = []
+        for ids, ends in ((a_ids[own_a], a_ends[own_a]), (b_ids[own_b], b_ends[own_b])):
+            marked = (ids * 2).astype(np.int32)
+            marked[np.searchsorted(ends, cuts)] += 1
+            tokens.append(marked)
+        yield tokens[0], tokens[1]
 
 
 def composed(parts: Column) -> Column:
-    """One fragment from an array of fragments in their order."""
-    def join(left: Column, right: Column) -> Column:
-        sizes = lambda n: F.concat(F.slice(left[n], 1, F.size(left[n]) - 1),
-                                   F.array(F.element_at(left[n], -1) + right[n][0]),
-                                   F.slice(right[n], 2, F.size(right[n])))
-        return F.struct(*[F.concat(left[n], right[n]).alias(n) for n in ("a_ids", "b_ids")],
-                        *[sizes(n).alias(n) for n in ("a_sizes", "b_sizes")])
-    nothing = F.struct(*[F.array().cast("array<int>").alias(n) for n in ("a_ids", "b_ids")],
-                       *[F.array(F.lit(0)).alias(n) for n in ("a_sizes", "b_sizes")])
-    return F.aggregate(parts, nothing, join)
+    """One fragment from an array of fragments in their order: the open end of each and the open beginning of the
+    next form one group, as no mark stands between them."""
+    return F.struct(*[F.flatten(parts[n]).alias(n) for n in NAMES])
+
+
+def unmarked(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of a whole text's tokens, and how many make up each group."""
+    return tokens >> 1, np.diff(np.flatnonzero(tokens & 1), prepend=-1)
 
 
 def _lists(parts: list[np.ndarray]) -> pa.Array:
@@ -152,10 +153,10 @@ def _fragments(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers, width:
     """The fragments of each text, one for each range of ``width`` bytes (None: the whole text). A text
     that doesn't align has an empty one, not ``ok``."""
     coder = encoder(tokenizers)
-    nothing = [np.zeros(0, np.int32)] * 2 + [np.zeros(1, np.int32)] * 2
+    nothing = [np.zeros(0, np.int32)] * 2
     for batch in batches:
         at = 0
-        for texts in chunks(batch.column("text")):
+        for texts in chunks(batch.column("text"), CHARS):
             rows = []
             for i, streams in enumerate(coder.encode(texts), at):
                 if streams:
@@ -167,7 +168,7 @@ def _fragments(batches: Iterator[pa.RecordBatch], tokenizers: Tokenizers, width:
             index, number, ok, *found = zip(*rows)
             kept = {n: batch.column(n).take(pa.array(index)) for n in batch.schema.names if n != "text"}
             yield pa.RecordBatch.from_pydict(kept | {"number": pa.array(number, pa.int32()), "ok": pa.array(ok)}
-                                             | dict(zip(("a_ids", "b_ids", "a_sizes", "b_sizes"), map(_lists, found))))
+                                             | dict(zip(NAMES, map(_lists, found))))
 
 
 def _aligned_long(docs: DataFrame, tokenizers: Tokenizers, key: str) -> DataFrame:
@@ -191,14 +192,13 @@ def _aligned_long(docs: DataFrame, tokenizers: Tokenizers, key: str) -> DataFram
             composed(pieces).alias("whole"), F.min("ok").alias("ok")).select("row", "doc_id", "place", "ok", "whole.*")
         last //= FAN
         if not last:
-            return level.select("doc_id", *[F.when(F.col("ok"), F.col(n)).otherwise(
-                F.array(F.lit(0)) if n.endswith("sizes") else F.array().cast("array<int>")).alias(n) for n in NAMES])
+            return level.select("doc_id", *[F.when(F.col("ok"), F.col(n)).otherwise(F.array().cast("array<int>")).alias(n) for n in NAMES])
 
 
 def aligned(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """``doc_id``, the token ids of both tokenizers (``a_ids``, ``b_ids``) for every text with a space before it,
-    and how many tokens of each make up each group (``a_sizes``, ``b_sizes``; behind the last group follows a
-    zero). A text that is null or empty, or that the tokens don't spell, has no tokens and no groups."""
+    """``doc_id`` and the tokens of both tokenizers (``a_tokens``, ``b_tokens``) for every text with a space before
+    it: twice the id, plus one where a group ends, so the groups of both lists correspond in their order. A text
+    that is null or empty, or that the tokens don't spell, has no tokens."""
     key = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
     long = F.length("text") > PART
     short = docs.select("doc_id", "text").where(~F.coalesce(long, F.lit(False))).mapInArrow(
@@ -228,15 +228,12 @@ def links(a_ids: np.ndarray, b_ids: np.ndarray, a_sizes: np.ndarray, b_sizes: np
     return found, total
 
 
-def _arrays(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-    """Ids as 64-bit numbers and sizes of each row."""
-    columns = []
-    for name in NAMES:
-        column = batch.column(name)
-        values, offsets = column.values.to_numpy(), column.offsets.to_numpy()
-        columns.append((values.astype(np.int64), offsets))
+def _arrays(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ids of both tokenizers and the sizes of the groups, for each row."""
+    columns = [(batch.column(n).values.to_numpy(), batch.column(n).offsets.to_numpy()) for n in NAMES]
     for i in range(batch.num_rows):
-        yield [values[offsets[i]:offsets[i + 1]] for values, offsets in columns]
+        (a_ids, a_sizes), (b_ids, b_sizes) = (unmarked(v[at[i]:at[i + 1]].astype(np.int64)) for v, at in columns)
+        yield a_ids, b_ids, a_sizes, b_sizes
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -291,7 +288,6 @@ def _scored(batches: Iterator[pa.RecordBatch], pairs: np.ndarray, docs: np.ndarr
     for batch in batches:
         rows = []
         for a_ids, b_ids, a_sizes, b_sizes in _arrays(batch):
-            a_sizes, b_sizes = a_sizes[:-1], b_sizes[:-1]
             found, times = links(a_ids, b_ids, a_sizes, b_sizes)
             at = np.minimum(np.searchsorted(pairs, found), len(pairs) - 1)
             known = pairs[at] == found
@@ -330,5 +326,5 @@ def compared(alignment: DataFrame, counts: DataFrame) -> DataFrame:
 
 def alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the byte-level and the piece vocabulary agree on every document."""
-    alignment = aligned(documents(spark, base_dir, "doc_id", "text"), read_tokenizers())
+    alignment = staged(aligned(documents(spark, base_dir, "doc_id", "text"), read_tokenizers()), "aligned")
     return compared(alignment, pair_counts(alignment))

@@ -9,6 +9,9 @@ from collections.abc import Callable, Iterable
 #: A word of Latin letters that no normal form changes, with a full stop or comma behind it or none.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
 
+#: Words that are computed at a time, as their results take much more memory until they are stored.
+SLICE = 4096
+
 
 def byte_alphabet() -> dict[int, str]:
     """The characters by which byte-level vocabularies write bytes: printable Latin-1 characters stand for
@@ -38,7 +41,8 @@ class Memory:
         missing = every.difference(self.recent)
         self.recent.update((w, self.earlier[w]) for w in missing if w in self.earlier)
         new = list(missing.difference(self.recent))
-        self.recent.update(zip(new, self.compute(new)))
+        for at in range(0, len(new), SLICE):
+            self.recent.update(zip(new[at:at + SLICE], self.compute(new[at:at + SLICE])))
         return [list(map(self.recent.__getitem__, words)) for words in texts]
 
 

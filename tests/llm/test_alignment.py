@@ -89,8 +89,8 @@ def test_any_ranges_compose_to_the_whole(spark):
     for width in (1, 7, 64, 400):
         parts = [[x.tolist() for x in f] for f in alignment.fragments(*streams, width)]
         half = len(parts) // 2
-        table = spark.createDataFrame([(parts[:half], parts[half:])], f"l array<struct<{alignment.FRAGMENT.replace(' ', ':').replace(',:', ',')}>>, "
-                                      f"r array<struct<{alignment.FRAGMENT.replace(' ', ':').replace(',:', ',')}>>")
+        kind = "array<struct<a_tokens:array<int>,b_tokens:array<int>>>"
+        table = spark.createDataFrame([(parts[:half], parts[half:])], f"l {kind}, r {kind}")
         join = alignment.composed
         for form in (join(F.concat("l", "r")), join(F.array(join(F.col("l")), join(F.col("r"))))):
             assert list(table.select(form.alias("f")).first()["f"]) == [x.tolist() for x in whole]
