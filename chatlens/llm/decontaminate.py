@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatlens.llm.corpus import chunks, documents
+from chatlens.llm.corpus import add_columns, chunks, documents, staged
 
 #: Words that must be laid over each other, or the whole item if it is shorter.
 STRETCH = 13
@@ -29,6 +29,9 @@ SIMILARITY = 0.8
 #: Masks by the words of a stretch. 1: the word counts, 0: it may differ. Whichever words are replaced,
 #: as many as ``SIMILARITY`` allows, one of the stretch's masks fits somewhere between them.
 MASKS = {
+    2: ("11",),
+    3: ("111",),
+    4: ("1111",),
     5: ("1111", "10111", "11011", "11101"),
     6: ("1111", "11011"),
     7: ("11111", "110111", "111101"),
@@ -39,10 +42,13 @@ MASKS = {
     12: ("1111011", "11001111", "11101011"),
     13: ("11110111", "1100111011", "11101001011"),
 }
-#: Items with fewer words can't be told from chance and are left out.
-LEAST_WORDS = 5
+#: A single word is no passage; items with fewer words are left out.
+LEAST_WORDS = 2
+#: Benchmark items that are looked for at a time, and how often that is done before the rows are stored.
+CHAINED = 4
 ITEMS = 20_000
 WORD = re.compile(r"\w+")
+RESULT = ("item_id", "equal_words", "item_words")
 
 
 def words(text: str | None) -> list[str]:
@@ -115,12 +121,14 @@ class Index:
 
 
 def _overlaps(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
+    """Puts the index's best item in each row, unless an earlier index has found a better one."""
+    better = lambda x: (x[1], -x[0]) if x and x[0] is not None else (0, 0)
     for batch in batches:
         found = [x for part in chunks(batch.column("text")) for x in index.match(part)]
-        item, equal, size = ([x and x[i] for x in found] for i in range(3))
-        yield pa.RecordBatch.from_pydict({
-            "doc_id": batch.column("doc_id"), "item_id": pa.array(item, pa.int64()),
-            "equal_words": pa.array(equal, pa.int64()), "item_words": pa.array(size, pa.int64())})
+        before = zip(*(batch.column(n).to_pylist() for n in RESULT))
+        columns = zip(*(max(old, new or (None,) * 3, key=better) for old, new in zip(before, found)))
+        columns = [pa.array(c, pa.int64()) for c in columns] or [pa.array([], pa.int64())] * 3
+        yield add_columns(batch, **dict(zip(RESULT, columns)))
 
 
 def _clean(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
@@ -140,21 +148,14 @@ def indexes(benchmark: DataFrame) -> Iterator[Index]:
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document: ``contaminated``, and the item it shares most words with (the smallest
-    id on ties), how many words are equal and how many the item has; null where there is none."""
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = [docs.select("doc_id", "text").mapInArrow(
-        partial(_overlaps, index=index), f"doc_id {kind}, item_id long, equal_words long, item_words long")
-        for index in indexes(benchmark)]
-    if not found:
-        return docs.select("doc_id", F.lit(False).alias("contaminated"), *[
-            F.lit(None).cast("long").alias(n) for n in ("item_id", "equal_words", "item_words")])
-    if len(found) == 1:
-        best = found[0]
-    else:
-        best = reduce(DataFrame.union, found).groupBy("doc_id").agg(F.max_by(
-            F.struct("item_id", "equal_words", "item_words"), F.struct("equal_words", -F.col("item_id"))).alias("b")).select("doc_id", "b.*")
-    return best.select("doc_id", F.col("item_id").isNotNull().alias("contaminated"),
-                       "item_id", "equal_words", "item_words")
+    id on ties), how many words are equal and how many the item has; null where there is none, as for a null or
+    empty text. Items of two to four words must stand there whole."""
+    table = docs.select("doc_id", "text", *[F.lit(None).cast("long").alias(n) for n in RESULT])
+    for n, index in enumerate(indexes(benchmark), 1):
+        table = table.mapInArrow(partial(_overlaps, index=index), table.schema)
+        if n % CHAINED == 0:
+            table = staged(table, "overlaps")
+    return table.select("doc_id", F.col("item_id").isNotNull().alias("contaminated"), *RESULT)
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -116,6 +116,20 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontaminate.decontaminated(docs, benchmark.limit(0)).count() == 5
 
 
+def test_many_blocks_of_items_give_the_same_rows(spark, monkeypatch):
+    """Also for documents with the same id, and for items of a few words."""
+    phrases = [" ".join(f"w{i}x{j}" for j in range(8)) for i in range(12)] + ["two words", "lonely"]
+    benchmark = spark.createDataFrame(list(enumerate(phrases)), "item_id long, text string")
+    texts = [f"before {phrases[3]} after {phrases[9]}", f"{phrases[9]} end", "has Two words.", "two other words", "lonely", None, "", "two words"]
+    docs = spark.createDataFrame([(i % 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = lambda: sorted(map(str, decontaminate.overlaps(docs, benchmark).collect()))
+    whole = rows()
+    assert sorted(r["item_id"] for r in decontaminate.overlaps(docs, benchmark).where("contaminated").collect()) == [3, 9, 12, 12]
+    assert len(whole) == len(texts)
+    monkeypatch.setattr(decontaminate, "ITEMS", 2)
+    assert rows() == whole
+
+
 @pytest.mark.parametrize("size", [*range(5, 14), 30])
 def test_benchmark_passages_with_any_words_replaced(size):
     item = [f"w{i}" for i in range(size)]
