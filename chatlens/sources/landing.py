@@ -8,7 +8,9 @@ Each line is one JSON object; blank lines, invalid JSON and non-object JSON are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,8 @@ DEMO_OUTPUT_FILE = "viewers_demo.jsonl"
 CHAT_GLOB = "chat_*.jsonl"
 VIEWER_GLOB = "viewers_*.jsonl"
 LANDED_GLOB = "{chat_*.jsonl,viewers_*.jsonl}"
+#: Bytes that are copied at a time.
+COPIED = 8 << 20
 
 
 def file_name(path: Column) -> Column:
@@ -76,8 +80,31 @@ def event_info_text(lines: DataFrame) -> DataFrame:
 
 # --- Files -------------------------------------------------------------------------------
 
-def _text_reader(spark: SparkSession, glob: str):
-    return (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob))
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """``root``, and every folder below it whose name begins with ``_`` or ``.``: Spark reads these only when they
+    are named, and landed files may lie in any folder."""
+    found, todo = [root], [_hadoop(spark, root)]
+    fs = todo[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while todo:
+        for status in fs.listStatus(todo.pop()):
+            if status.isDirectory():
+                todo.append(status.getPath())
+                if status.getPath().getName()[0] in "_.":
+                    found.append(status.getPath().toString())
+    return found
+
+
+def _hadoop(spark: SparkSession, path: str):
+    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _reader(spark: SparkSession, glob: str):
+    return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", glob)
+
+
+def _lines(spark: SparkSession, glob: str, *roots: str) -> DataFrame:
+    """The lines of all matching files as ``line``, by the splittable text source."""
+    return _reader(spark, glob).option("lineSep", "\n").text([f for root in roots for f in folders(spark, root)]).withColumnRenamed("value", "line")
 
 
 def read_chat_jsonl(spark: SparkSession, root: str) -> DataFrame:
@@ -86,18 +113,18 @@ def read_chat_jsonl(spark: SparkSession, root: str) -> DataFrame:
     Lines are read by the splittable text source, so one large file is still read by many
     tasks; the JSON object check drops blank, truncated and array lines.
     """
-    return parse_chat(_text_reader(spark, CHAT_GLOB).text(root).withColumnRenamed("value", "line"))
+    return parse_chat(_lines(spark, CHAT_GLOB, root))
 
 
 def read_chat_jsonl_inferred(spark: SparkSession, root: str) -> DataFrame:
     """Like :func:`read_chat_jsonl`, but the schema is inferred from every row (one extra pass),
     so a rare key that sampling would miss still becomes a column. ``event_info`` stays text."""
-    reader = _text_reader(spark, CHAT_GLOB)
+    reader = _reader(spark, CHAT_GLOB)
     inferred = (reader.option("samplingRatio", "1.0").option("mode", "DROPMALFORMED")
-                .option("primitivesAsString", "false").json(root).schema)
+                .option("primitivesAsString", "false").json(folders(spark, root)).schema)
     fields = [T.StructField(f.name, T.StringType(), True) if f.name == "event_info" else f
               for f in inferred.fields if f.name != "_corrupt_record"]
-    lines = _text_reader(spark, CHAT_GLOB).text(root).withColumnRenamed("value", "line")
+    lines = _lines(spark, CHAT_GLOB, root)
     parsed = json_objects(lines).select(F.from_json("line", T.StructType(fields)).alias("r"))
     return parsed.select("r.*")
 
@@ -105,68 +132,67 @@ def read_chat_jsonl_inferred(spark: SparkSession, root: str) -> DataFrame:
 def read_viewers_jsonl(spark: SparkSession, *roots: str) -> DataFrame:
     """Heartbeats from every ``viewers_*.jsonl`` under the roots, read as one table, skipping
     the demo output file and bad lines."""
-    lines = (_text_reader(spark, VIEWER_GLOB).text(list(roots))
-             .withColumn("path", F.col("_metadata.file_path")).withColumnRenamed("value", "line"))
+    lines = _lines(spark, VIEWER_GLOB, *roots).withColumn("path", F.col("_metadata.file_path"))
     return parse_viewers(viewer_file_lines(lines))
 
 
 def file_lines(spark: SparkSession, root: str, glob: str = LANDED_GLOB) -> DataFrame:
     """(path relative to ``root``, line_no from 1, line) for every matching file under root.
 
-    Each file is read whole by one task (landing files rotate hourly, so they stay small) and
-    cut on newlines; a final newline does not start an extra line.
+    Large files are read in blocks by several tasks. A line's number is its place in its block plus the
+    lines of the blocks before. A final newline does not start an extra line.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", glob).load(root))
-    prefix = _qualified_prefix(spark, root)
-    text = F.decode(F.col("content"), "UTF-8")
-    body = F.when(F.col("content_text").endswith("\n"),
-                  F.expr("substring(content_text, 1, char_length(content_text) - 1)")
-                  ).otherwise(F.col("content_text"))
-    staged = files.select(F.col("path").alias("_abs"), text.alias("content_text"))
-    exploded = staged.select(
-        F.expr(f"substring(_abs, {len(prefix) + 1})").alias("path"),
-        F.posexplode(F.split(body, "\n", -1)).alias("_i", "line"))
-    return exploded.select("path", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
-
-
-def _qualified_prefix(spark: SparkSession, root: str) -> str:
-    """How Spark spells ``root`` in file paths (scheme included), with a trailing slash."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(root)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString().rstrip("/") + "/"
+    lines = _lines(spark, glob, root).select(
+        F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), "line",
+        F.monotonically_increasing_id().alias("_id"))
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("_file", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_rows")).select(
+        "_file", "_block", (F.coalesce(F.sum("_rows").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    return lines.join(blocks, ["_file", "_block"]).select(
+        _relative(spark, F.col("_file"), root).alias("path"), (F.col("_id") + F.col("_shift")).cast("long").alias("line_no"), "line")
+
+
+def _relative(spark: SparkSession, file: Column, root: str) -> Column:
+    """The part of a file's path below ``root``."""
+    path = _hadoop(spark, root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    inside = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    return F.substr(file, F.instr(file, inside) + len(inside))
 
 
 def land_bronze(spark: SparkSession, landing_root: str, bronze_root: str) -> DataFrame:
     """Copy every landed chat and heartbeat file under ``landing_root`` to ``bronze_root``,
     keeping relative paths and bytes. Returns (path, bytes) per copied file.
 
-    The copy is distributed: the binary file source hands each file to one task, which writes
-    it through the Arrow filesystem layer (local, HDFS or object store alike).
+    The files are dealt over the tasks, which copy them through the Arrow filesystem layer (local, HDFS or
+    object store alike) a few megabytes at a time, so a file can have any size.
     """
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", LANDED_GLOB).load(landing_root))
-    prefix = _qualified_prefix(spark, landing_root)
-    target = bronze_root.rstrip("/")
-    rel = files.select(F.expr(f"substring(path, {len(prefix) + 1})").alias("path"), "content")
+    files = _reader(spark, LANDED_GLOB).format("binaryFile").load(folders(spark, landing_root)).select(F.col("path").alias("source"))
+    listed = files.withColumn("path", _relative(spark, F.col("source"), landing_root))
+    target = uri(bronze_root.rstrip("/"))
 
     def copy(batches):
-        import pandas as pd
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(target if "://" in target else "file://" + target)
+        to, base = pafs.FileSystem.from_uri(target)
         for pdf in batches:
             sizes = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                dest = f"{base}/{path}"
-                filesystem.create_dir(dest.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(dest) as out:
-                    out.write(content)
-                sizes.append(len(content))
-            yield pd.DataFrame({"path": pdf["path"], "bytes": pd.Series(sizes, dtype="int64")})
+            for source, path in zip(pdf["source"], pdf["path"]):
+                origin, name = pafs.FileSystem.from_uri(uri(source))
+                to.create_dir(f"{base}/{path}".rsplit("/", 1)[0], recursive=True)
+                with origin.open_input_stream(name) as given, to.open_output_stream(f"{base}/{path}") as out:
+                    sizes.append(0)
+                    while block := given.read(COPIED):
+                        out.write(block)
+                        sizes[-1] += len(block)
+            yield pdf[["path"]].assign(bytes=sizes)
+
+    return listed.repartition("path").mapInPandas(copy, "path string, bytes long")
+
 
-    return rel.mapInPandas(copy, "path string, bytes long")
+def uri(path: str) -> str:
+    """``path`` with a scheme and, for local files, an empty host."""
+    return "file://" + re.sub(r"^file:/*", "/", path) if path.startswith(("/", "file:")) else path
 
 
 def register_bronze_chat(spark: SparkSession, root: str, name: str = "bronze_chat") -> None:
@@ -182,6 +208,12 @@ def register_bronze_chat(spark: SparkSession, root: str, name: str = "bronze_cha
 
 
 def scan_bronze_chat(spark: SparkSession, name: str = "bronze_chat") -> DataFrame:
-    """Typed chat records from the registered Bronze table (the 12 chat columns)."""
+    """Typed chat records from the registered Bronze table (the 12 chat columns), with those in folders that a
+    table's own scan leaves out."""
     spark.catalog.refreshTable(name)
-    return parse_chat(spark.table(name).withColumnRenamed("value", "line"), keep_reply_key=False)
+    lines = spark.table(name).withColumnRenamed("value", "line")
+    root = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first()["data_type"]
+    hidden = folders(spark, root)[1:]
+    if hidden:
+        lines = lines.union(_reader(spark, CHAT_GLOB).text(hidden))
+    return parse_chat(lines, keep_reply_key=False)

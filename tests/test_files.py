@@ -156,3 +156,26 @@ def test_nightly_build_publishes_clean_data(spark):
     assert doc["raids"] == [{"channel": "beta", "viewers": 12}]
     assert {"channel": "beta", "peak": 5, "game": None} in doc["viewers"]
     assert "Pokémon" in lines[0]
+
+
+def test_hidden_folders_and_large_files(spark, tmp_path):
+    """Made-up files: one in folders that Spark skips by itself, and one that several tasks read."""
+    lines = [json.dumps({"ts": i, "channel": "c" * (i % 50), "text": "x"}) if i % 7 else "" for i in range(3000)]
+    for folder, part in (("day/_late", lines[:5]), ("day/.node/deep", lines[5:9]), ("day", lines)):
+        (tmp_path / "in" / folder).mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in" / folder / "chat_1.jsonl").write_text("\n".join(part) + "\n")
+    root, before = str(tmp_path / "in"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        landed = {(r["path"], r["bytes"]) for r in landing.land_bronze(spark, root, str(tmp_path / "out")).collect()}
+        assert landed == {(f"{d}/chat_1.jsonl", os.path.getsize(f"{root}/{d}/chat_1.jsonl")) for d in ("day", "day/_late", "day/.node/deep")}
+        found = landing.file_lines(spark, str(tmp_path / "out"))
+        assert found.rdd.getNumPartitions() > 1
+        want = [("day", lines), ("day/_late", lines[:5]), ("day/.node/deep", lines[5:9])]
+        assert sorted(map(tuple, found.collect())) == sorted((f"{d}/chat_1.jsonl", i, x) for d, part in want for i, x in enumerate(part, 1))
+        records = sum(bool(x) for _, part in want for x in part)
+        assert landing.read_chat_jsonl(spark, root).count() == records
+        landing.register_bronze_chat(spark, root, "bronze_hidden")
+        assert landing.scan_bronze_chat(spark, "bronze_hidden").count() == records
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
