@@ -70,3 +70,14 @@ chat AS (
              AND coalesce(json_extract_string(record, '$.msg_type'), '') = ''))
 SELECT channel, CAST(floor(ts / 15) * 15 AS BIGINT) AS bucket, count(*) AS messages
 FROM chat GROUP BY 1, 2"""
+
+#: Live metrics of a chat log that is sent through a stream, each row once.
+REPLAY_METRICS_SQL = """
+WITH chat AS (SELECT coalesce(nullif(channel, ''), 'unknown') AS channel, ts, CAST(floor(ts) AS BIGINT) AS window_ts, text, emotes
+              FROM chat_log),
+uses AS (SELECT channel, window_ts, ts, unnest(""" + NAMES_EXPR + """) AS emote FROM chat),
+counts AS (SELECT channel, window_ts, emote, count(*) AS n, min(ts) AS first_ts FROM uses WHERE emote <> '' GROUP BY ALL),
+best AS (SELECT channel, window_ts, arg_min(emote, (-n, first_ts, emote)) AS top FROM counts GROUP BY ALL)
+SELECT k.channel, k.window_ts, k.n AS count, coalesce(b.top, '') AS top_emote
+FROM (SELECT channel, window_ts, count(*) AS n FROM chat GROUP BY ALL) k
+LEFT JOIN best b ON b.channel = k.channel AND b.window_ts = k.window_ts"""
