@@ -1,15 +1,17 @@
-"""Audience analysis: broadcasts, raids, shared chatters and channel names over time."""
+"""Audience analysis: broadcasts, raids, categories, clips, shared chatters and channel names over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatlens.operators.asof import known_at
 from chatlens.operators.gold import MESSAGE_TYPES
 
 SUBSCRIPTION_TYPES = ("sub", "resub", "subgift", "submysterygift")
 HOUR = 3600
 RAID_SPAN = 600
+MOMENT_SPAN = 300
 
 
 def _hour(ts: Column) -> Column:
@@ -107,3 +109,49 @@ def channel_name_history(silver_chat: DataFrame) -> DataFrame:
     return starts.withColumn("valid_to", F.date_sub(F.lead("dt").over(by_day), 1)).select(
         F.col("room_id").alias("channel_key"), F.col("name").alias("channel_name"),
         F.col("dt").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
+def category_report(fact_viewer: DataFrame, silver_chat: DataFrame) -> DataFrame:
+    """Per category: its samples, channels and audience, and the messages and chatters it drew. A message belongs to
+    what its channel was last seen streaming, and to no category if that is unknown or has no name."""
+    audience = fact_viewer.where(F.col("game_name") != "").groupBy("game_name").agg(
+        F.count(F.lit(1)).alias("samples"), F.count_distinct("channel_name").alias("channels"),
+        F.avg("viewer_count").alias("avg_viewers"), F.max("viewer_count").alias("peak_viewers"))
+    # Of samples at the same time the largest audience counts, then the greatest name.
+    samples = fact_viewer.select(F.col("channel_name").alias("key"), F.col("ts").alias("at"),
+                                 F.struct("ts", "viewer_count", "game_name").alias("value"))
+    said = silver_chat.where(F.col("msg_type").isin(*MESSAGE_TYPES) & F.col("channel").isNotNull()).select(
+        F.col("channel").alias("key"), F.col("ts").alias("at"), "user_key")
+    per_user = known_at(said, samples).groupBy(F.col("value.game_name").alias("game_name"), "user_key").agg(
+        F.count(F.lit(1)).alias("messages"))
+    drawn = per_user.groupBy("game_name").agg(F.sum("messages").alias("messages"), F.count("user_key").alias("chatters"))
+    return audience.join(drawn, "game_name", "left").na.fill(0, ["messages", "chatters"])
+
+
+def busiest_moments(fact_message: DataFrame, span: int = MOMENT_SPAN) -> DataFrame:
+    """Per channel and day: the ``span`` seconds with the most messages (the earliest on ties), and the chatters in
+    them. A moment begins with any message, belongs to that message's day and may reach into the next.
+
+    Messages are counted per millisecond first. A channel's time is cut into slots that are searched apart; the
+    messages just after a slot are copied into it, for moments that reach over its end.
+    """
+    width, slot_width = span * 1000, max(HOUR, 4 * span) * 1000
+    said = fact_message.where(F.col("channel_key") > 0).select(
+        F.col("date_key").alias("dt"), "channel_key", "user_key", F.round(F.col("ts") * 1000).cast("long").alias("ms"))
+    counts = said.groupBy("dt", "channel_key", "ms").agg(F.count(F.lit(1)).alias("n"))
+    own = F.floor(F.col("ms") / slot_width)
+    placed = counts.withColumn("own", own).withColumn("slot", F.explode(
+        F.when(F.col("ms") - own * slot_width < width, F.array(own - 1, own)).otherwise(F.array(own))))
+    ahead = Window.partitionBy("channel_key", "slot").orderBy("ms").rangeBetween(0, width - 1)
+    best = placed.withColumn("held", F.sum("n").over(ahead)).where("slot = own").groupBy("dt", "channel_key").agg(
+        F.max(F.struct("held", (-F.col("ms")).alias("before"))).alias("best"), F.sum("n").alias("day_messages")).select(
+        "dt", "channel_key", (-F.col("best.before")).alias("start_ms"), F.col("best.held").alias("messages"), "day_messages")
+    # A moment is no longer than a slot, so it touches two at most.
+    near = best.withColumn("slot", F.explode(F.array_distinct(F.array(
+        F.floor(F.col("start_ms") / slot_width), F.floor((F.col("start_ms") + width - 1) / slot_width)))))
+    there = said.where(F.col("user_key").isNotNull()).select("channel_key", "user_key", "ms", own.alias("slot"))
+    chatters = near.join(there, ["channel_key", "slot"]).where(
+        F.col("ms").between(F.col("start_ms"), F.col("start_ms") + width - 1)).select(
+        "dt", "channel_key", "user_key").distinct().groupBy("dt", "channel_key").agg(F.count(F.lit(1)).alias("chatters"))
+    return best.join(chatters, ["dt", "channel_key"], "left").na.fill(0, ["chatters"]).select(
+        "dt", "channel_key", "start_ms", "messages", "chatters", "day_messages")

@@ -51,6 +51,30 @@ periods AS (
 SELECT room_id AS channel_key, channel AS channel_name, dt AS valid_from, valid_to, valid_to IS NULL AS is_current
 FROM periods"""
 
+CATEGORY_REPORT_SQL = "WITH " + GOLD_CTES + """,
+samples AS (
+  SELECT channel_name, ts, game_name FROM fact_viewer
+  QUALIFY row_number() OVER (PARTITION BY channel_name, ts ORDER BY viewer_count DESC, game_name DESC NULLS LAST) = 1),
+said AS (
+  SELECT c.user_key, s.game_name FROM silver c ASOF JOIN samples s ON c.channel = s.channel_name AND c.ts >= s.ts
+  WHERE c.msg_type IN ('chat', 'cheer')),
+drawn AS (SELECT game_name, count(*) AS messages, count(DISTINCT user_key) AS chatters FROM said GROUP BY game_name)
+SELECT v.game_name, count(*) AS samples, count(DISTINCT channel_name) AS channels, avg(viewer_count) AS avg_viewers,
+       max(viewer_count) AS peak_viewers, coalesce(any_value(d.messages), 0) AS messages,
+       coalesce(any_value(d.chatters), 0) AS chatters
+FROM fact_viewer v LEFT JOIN drawn d USING (game_name) WHERE v.game_name <> '' GROUP BY v.game_name"""
+
+BUSIEST_MOMENTS_SQL = "WITH " + GOLD_CTES + """,
+said AS (
+  SELECT date_key AS dt, channel_key, user_key, CAST(round(ts * 1000) AS BIGINT) AS start_ms
+  FROM fact_message WHERE channel_key > 0),
+moments AS (
+  SELECT *, count(*) OVER later AS messages, count(DISTINCT user_key) OVER later AS chatters,
+         count(*) OVER (PARTITION BY channel_key, dt) AS day_messages
+  FROM said WINDOW later AS (PARTITION BY channel_key ORDER BY start_ms RANGE BETWEEN CURRENT ROW AND 299999 FOLLOWING))
+SELECT DISTINCT ON (dt, channel_key) dt, channel_key, start_ms, messages, chatters, day_messages
+FROM moments ORDER BY dt, channel_key, messages DESC, start_ms"""
+
 # Every number of the six dashboard reports but the mean scores, one per row.
 REPORT_VALUES_SQL = "WITH " + GOLD_CTES + f""",
 named AS (SELECT m.*, d.channel_name AS channel FROM fact_message m JOIN dim_channel d USING (channel_key)),

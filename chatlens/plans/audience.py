@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatlens.operators import audience, gold, silver
+from chatlens.session import stage_parquet
 from chatlens.tables import read_table
 
 
@@ -37,3 +38,16 @@ def audience_overlap_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def channel_name_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which name each room had from when to when."""
     return audience.channel_name_history(_chat(spark, base_dir))
+
+
+def category_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category with its audience, and the chat while it was being streamed."""
+    viewers = gold.fact_viewer(silver.silver_viewers(read_table(spark, base_dir, "viewer_beats")))
+    chat = stage_parquet(_chat(spark, base_dir).select("ts", "channel", "msg_type", "user_key"), "silver-rows")
+    return audience.category_report(viewers, chat)
+
+
+def busiest_moments_job(spark: SparkSession, base_dir: str, span: int = audience.MOMENT_SPAN) -> DataFrame:
+    """The busiest five minutes of each channel and day."""
+    return audience.busiest_moments(stage_parquet(_messages(_chat(spark, base_dir)).select(
+        "ts", "date_key", "channel_key", "user_key"), "fact-message"), span)
