@@ -44,3 +44,12 @@ def chatters_between(days: DataFrame, first: str, last: str) -> DataFrame:
     """Per channel: how many different users wrote from ``first`` to ``last``, both included."""
     return days.where(F.col("date_key").between(F.lit(first).cast("date"), F.lit(last).cast("date"))).groupBy("channel_key").agg(
         F.count_distinct("user_key").alias("chatters"))
+
+
+def activity(fact_message: DataFrame, source: str) -> DataFrame:
+    """Messages and different chatters per day and channel, marked with the ``source`` that they come from."""
+    per_user = fact_message.where(F.col("channel_key") > 0).groupBy("date_key", "channel_key", "user_key").agg(
+        F.count(F.lit(1)).alias("messages"))
+    return per_user.groupBy(F.col("date_key").alias("dt"), "channel_key").agg(
+        F.sum("messages").alias("messages"), F.count("user_key").alias("chatters")).select(
+        "dt", "channel_key", F.lit(source).alias("source"), "messages", "chatters")

@@ -6,6 +6,7 @@ valid base64 of valid UTF-8 text that holds a JSON object.
 """
 
 from chatlens.operators.emotes_sql import NAMES_EXPR
+from chatlens.operators.warehouse_sql import RAID_VIEWERS_EXPR, SILVER_CHAT_CTE
 
 DECODED_RECORDS_CTE = """
 once AS (SELECT DISTINCT ON (shard_id, seq_no) shard_id, seq_no, arrival_ts, data FROM stream_records),
@@ -81,3 +82,57 @@ best AS (SELECT channel, window_ts, arg_min(emote, (-n, first_ts, emote)) AS top
 SELECT k.channel, k.window_ts, k.n AS count, coalesce(b.top, '') AS top_emote
 FROM (SELECT channel, window_ts, count(*) AS n FROM chat GROUP BY ALL) k
 LEFT JOIN best b ON b.channel = k.channel AND b.window_ts = k.window_ts"""
+
+
+#: Decoded records with their kind, channel and time.
+ROUTED_CTE = DECODED_RECORDS_CTE + """,
+routed AS (
+  SELECT * FROM (
+    SELECT *, coalesce(nullif(json_extract_string(record, '$.channel'), ''), 'unknown') AS channel,
+           coalesce(TRY_CAST(json_extract_string(record, '$.ts') AS DOUBLE), 0.0) AS ts,
+           TRY_CAST(json_extract_string(record, '$.viewer_count') AS INTEGER) AS viewer_count,
+           list_contains(json_keys(record), 'viewer_count')
+             AND coalesce(json_extract_string(record, '$.msg_type'), '') = '' AS heartbeat
+    FROM decoded)
+  WHERE NOT heartbeat OR viewer_count IS NOT NULL)"""
+
+LIVE_PERIODS_SQL = "WITH " + ROUTED_CTE + """,
+timed AS (SELECT *, CAST(floor(ts) AS BIGINT) AS second FROM routed),
+marked AS (SELECT *, coalesce(second - lag(second) OVER (PARTITION BY channel ORDER BY second) >= 1800, true) AS fresh FROM timed),
+periods AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY channel ORDER BY second ROWS UNBOUNDED PRECEDING) AS period FROM marked)
+SELECT channel, min(second) AS first_ts, max(second) AS last_ts, max(second) + 1800 AS expire_at,
+       count(*) FILTER (WHERE NOT heartbeat) AS messages, count(*) FILTER (WHERE heartbeat) AS samples,
+       max(viewer_count) FILTER (WHERE heartbeat) AS peak_viewers
+FROM periods GROUP BY channel, period"""
+
+RAID_ALERTS_SQL = "WITH " + ROUTED_CTE + """,
+raids AS (
+  SELECT *, json_extract_string(record, '$.event_info') AS event_info
+  FROM routed WHERE NOT heartbeat AND json_extract_string(record, '$.msg_type') = 'raid')
+SELECT r.shard_id, r.seq_no, r.channel, r.ts, """ + RAID_VIEWERS_EXPR + """ AS raid_viewers,
+       (SELECT arg_max(b.viewer_count, (b.ts, b.viewer_count)) FROM routed b
+        WHERE b.heartbeat AND b.channel = r.channel AND b.arrival_ts <= r.arrival_ts) AS viewers_before
+FROM raids r"""
+
+#: Finished days from the chat log, the stream's latest day from the stream.
+ACTIVITY_TO_DATE_SQL = "WITH " + ROUTED_CTE + """,
+streamed AS (
+  SELECT TRY_CAST(json_extract_string(record, '$.ts') AS DOUBLE) AS ts, channel,
+         TRY_CAST(json_extract_string(record, '$.room_id') AS BIGINT) AS room_id,
+         json_extract_string(record, '$.msg_type') AS msg_type, json_extract_string(record, '$.user_id') AS user_id,
+         json_extract_string(record, '$.display_name') AS display_name, json_extract_string(record, '$.text') AS text,
+         json_extract_string(record, '$.emotes') AS emotes,
+         TRY_CAST(json_extract_string(record, '$.is_sub') AS BOOLEAN) AS is_sub,
+         TRY_CAST(json_extract_string(record, '$.is_mod') AS BOOLEAN) AS is_mod,
+         TRY_CAST(json_extract_string(record, '$.bits') AS INTEGER) AS bits,
+         json_extract_string(record, '$.event_info') AS event_info
+  FROM routed WHERE NOT heartbeat),
+""" + SILVER_CHAT_CTE + """,
+""" + SILVER_CHAT_CTE.replace("silver AS", "live AS").replace("FROM chat_log", "FROM streamed") + """,
+latest AS (SELECT max(CAST(floor(ts / 86400) AS INTEGER)) + DATE '1970-01-01' AS today FROM streamed),
+told AS (
+  SELECT 'batch' AS source, s.dt, s.room_id, s.msg_type, s.user_key FROM silver s, latest WHERE coalesce(s.dt < today, true)
+  UNION ALL
+  SELECT 'live', l.dt, l.room_id, l.msg_type, l.user_key FROM live l, latest WHERE l.ts IS NOT NULL AND l.dt >= today)
+SELECT dt, room_id AS channel_key, source, count(*) AS messages, count(DISTINCT user_key) AS chatters
+FROM told WHERE msg_type IN ('chat', 'cheer') AND room_id > 0 GROUP BY ALL"""

@@ -12,7 +12,7 @@ from chatlens.plans.publish import save_table
 from chatlens.plans.warehouse import Warehouse, build_warehouse, load_inputs
 from chatlens.schemas import VIEWER_SCHEMA
 from chatlens.session import run_folder, scratch_root
-from chatlens.sources import landing, sinks
+from chatlens.sources import crawl, landing, sinks
 from chatlens.tables import read_table
 
 
@@ -188,3 +188,9 @@ def read_chat_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_viewer_lines_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heartbeats parsed from the landed-lines table (same rules as reading the files)."""
     return landing.parse_viewers(landing.viewer_file_lines(read_table(spark, base_dir, "landing_lines")))
+
+
+def crawl_landing_job(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Fields and JSON types of all landed records. Unreadable lines go to folder ``quarantine``, by default a new one
+    under the scratch root."""
+    return crawl.crawl(read_table(spark, base_dir, "landing_lines"), quarantine or run_folder(spark, "quarantine"))
