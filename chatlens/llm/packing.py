@@ -118,15 +118,19 @@ def _sums(counts: np.ndarray, room: int) -> list[tuple[int, int]]:
 def _exact(counts: np.ndarray, sums: list[tuple[int, int]], total: int) -> Iterator[Filling]:
     """All fillings that sum up to ``total``, those with the longest pieces first."""
     def down(i: int, left: int) -> Iterator[Filling]:
+        """Goes one call deeper only for a length that is used: there may be thousands of lengths."""
         if not left:
             yield ()
-            return
-        length = sums[i][0]
-        below = sums[i - 1][1] if i else 1
-        for n in range(min(int(counts[length]), left // length), -1, -1):
-            if below >> left - n * length & 1:
-                for rest in down(i - 1, left - n * length):
-                    yield ((length, n), *rest) if n else rest
+        while left and i >= 0:
+            length = sums[i][0]
+            below = sums[i - 1][1] if i else 1
+            for n in range(min(int(counts[length]), left // length), 0, -1):
+                if below >> left - n * length & 1:
+                    for rest in down(i - 1, left - n * length):
+                        yield ((length, n), *rest)
+            if not below >> left & 1:
+                break
+            i -= 1
     if sums and sums[-1][1] >> total & 1 or not total:
         yield from down(len(sums) - 1, total)
 

@@ -85,3 +85,12 @@ def test_every_token_has_one_place(spark, capacity):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.packed(packing.pieces(docs, packing.read_tokenizer())).collect() == []
+
+
+def test_sequences_can_be_filled_from_thousands_of_lengths():
+    """Every length occurs, so the ways to fill a sequence are looked for among all of them."""
+    counts = np.ones(packing.CAPACITY + 1, np.int64)
+    counts[0] = 0
+    ways = list(packing.completions(counts, packing.CAPACITY, 0))
+    assert ways[0] == ((packing.CAPACITY, 1),)
+    assert all(sum(length * n for length, n in filling) == packing.CAPACITY for filling in ways)
