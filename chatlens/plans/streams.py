@@ -13,7 +13,7 @@ from chatlens.operators import live_views as V
 from chatlens.session import run_folder
 from chatlens.streaming import events
 from chatlens.streaming import ingest as I
-from chatlens.tables import read_table
+from chatlens.tables import read_table, stream_table
 
 
 def _lex(spark: SparkSession, base_dir: str) -> P.Lexicons:
@@ -22,7 +22,7 @@ def _lex(spark: SparkSession, base_dir: str) -> P.Lexicons:
 
 def _records(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stream-records table of ``base_dir`` read as a stream."""
-    return I.read_records(spark, base_dir, file_glob="stream_records.parquet")
+    return stream_table(spark, base_dir, "stream_records")
 
 
 def live_chat_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
