@@ -40,18 +40,37 @@ def report_kpis(fact_message: DataFrame, fact_event: DataFrame, dim_user: DataFr
     return stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
 
 
+def _users_by_name(fact_message: DataFrame, named: DataFrame) -> DataFrame:
+    """Distinct users of each channel name (``name_no``), from the names of each channel key.
+
+    A user who wrote under several keys counts once for a name that they share. A few wrong names are enough for
+    a key to have hundreds, so a user's names are not listed one by one: 64 names are the bits of one number.
+    """
+    bits = named.groupBy("channel_key", F.floor(F.col("name_no") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(name_no % 64))")).alias("bits"))
+    keys = fact_message.where(F.col("user_key").isNotNull()).select("channel_key", "user_key").distinct()
+    sets = _with_channel(keys, bits).groupBy("user_key", "word").agg(F.bit_or("bits").alias("bits"))
+    each = sets.groupBy("word", "bits").agg(F.count(F.lit(1)).alias("n")).select(
+        "word", "bits", "n", F.explode(F.array(*map(F.lit, range(64)))).alias("bit"))
+    return each.where(F.expr("shiftright(bits, bit) & 1") == 1).groupBy(
+        (F.col("word") * 64 + F.col("bit")).alias("name_no")).agg(F.sum("n").alias("users"))
+
+
 def report_by_channel(fact_message: DataFrame, dim_channel: DataFrame) -> DataFrame:
     """Per channel name: messages, distinct users over all days, percent of messages from
     subscribers (1 place, half-up), mean score (3 places). Busiest first."""
-    per_user = fact_message.groupBy("channel_key", "user_key").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_sub")).alias("subs"),
+    names = numbered(dim_channel.select("channel_name").distinct(), [F.col("channel_name")], out="name_no", start=0)
+    named = dim_channel.join(names, dim_channel["channel_name"].eqNullSafe(names["channel_name"])).select("channel_key", "name_no")
+    per_key = fact_message.groupBy("channel_key").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("is_sub")).alias("subs"),
         F.sum("sentiment_score").alias("total"), F.count("sentiment_score").alias("scored"))
-    agg = _with_channel(per_user, dim_channel).groupBy(F.col("channel_name").alias("channel")).agg(
-        F.sum("n").alias("messages"),
-        F.count_distinct("user_key").alias("dau"),
+    parts = _with_channel(per_key, named).drop("channel_key").unionByName(_users_by_name(fact_message, named), allowMissingColumns=True)
+    agg = parts.groupBy("name_no").agg(
+        F.sum("messages").alias("messages"),
+        F.coalesce(F.sum("users"), F.lit(0)).alias("dau"),
         F.sum("subs").alias("_subs"),
         F.try_divide(F.sum("total"), F.sum("scored")).alias("_avg"),
-    )
+    ).join(names.withColumnRenamed("channel_name", "channel"), "name_no")
     return agg.select(
         "channel", "messages", F.col("dau").cast("long").alias("dau"),
         ratio_half_up(F.col("_subs") * 100, F.col("messages"), 1).alias("sub_pct"),
