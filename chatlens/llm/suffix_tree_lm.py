@@ -1,6 +1,7 @@
 """Language-model scores from a probabilistic suffix tree over characters, and a word baseline.
 
-The tree keeps a context of up to ``DEPTH`` characters when it is frequent and what follows it
+Common characters are one symbol of the tree, all others are spelled with several.
+The tree keeps a context of up to ``DEPTH`` symbols when it is frequent and what follows it
 differs enough from what follows the shorter context. Each distribution is smoothed with that of the
 shorter one. The tree becomes an automaton whose state is the longest context a text ends with, so
 scoring is one look-up per character. A context must make up ``FREQUENT`` of the training text, which
@@ -30,32 +31,52 @@ FREQUENT = 1 / 50_000
 GAIN = 20.0
 #: Weight of the shorter context's distribution, in counts.
 SMOOTHING = 5.0
-#: Symbols of six bits: 0 is a text's end (and what stands before it), 1 any rare character.
-SYMBOLS, END, RARE, PAD = 64, 0, 1, 63
+#: Symbols of six bits: 0 is a text's end (and what stands before it), 1 to 62 spell the characters.
+SYMBOLS, END, PAD = 64, 0, 63
+#: Characters that are one symbol, and how many symbols begin a spelling of 2, 3 and 5. That is enough for all of Unicode.
+SINGLE, SPELLINGS = 56, ((2, 3), (3, 2), (5, 1))
 #: Words looked up in the task: at most one over this share of all tokens.
 FREQUENT_WORD = 1 / 500_000
 STOP = b"\n"  # the token at the end of a text; no word can be this
 
 
-
 class Alphabet:
-    """Six-bit symbols for the commonest characters; A to Z count as lower case."""
+    """Spells every character in six-bit symbols; A to Z count as lower case. The commonest characters are one
+    symbol, the others several, fewer if they are common. No spelling begins another, so different texts stay different."""
 
     def __init__(self, counts: dict[int, int]):
-        common = sorted(counts, key=lambda c: (-counts[c], c))[:PAD - 2]
-        self.symbols = {c: i for i, c in enumerate(common, 2)}
-        self.symbols |= {c - 32: i for c, i in self.symbols.items() if 97 <= c <= 122}
-        self.rare = max(len(counts) - len(common), 1)
+        self.seen = np.array(sorted(counts, key=lambda c: (-counts[c], c)), np.int64)
+
+    def _spelled(self) -> np.ndarray:
+        """The symbols of every code point, filled up with zeros."""
+        order = np.concatenate([self.seen, np.setdiff1d(np.arange(0x110000), self.seen)])
+        table = np.zeros((0x110000, SPELLINGS[-1][0]), np.uint8)
+        at, first = 0, 1
+        for length, begins in ((1, SINGLE), *SPELLINGS):
+            own = order[at:at + begins * (PAD - 1) ** (length - 1)]
+            rest = np.arange(len(own))
+            for place in range(length - 1, 0, -1):
+                rest, digit = np.divmod(rest, PAD - 1)
+                table[own, place] = digit + 1
+            table[own, 0] = first + rest
+            at, first = at + len(own), first + begins
+        table[65:91] = table[97:123]
+        return table
 
     def codes(self, text: str) -> np.ndarray:
         """The text's symbols, with one end."""
         if not hasattr(self, "_map"):
-            self._map = np.full(0x110000, RARE, np.uint8)
-            self._map[list(self.symbols)] = list(self.symbols.values())
-        return np.append(self._map[code_points(text)], np.uint8(END))
+            self._map = self._spelled()
+            self._first = self._map[:, 0].copy()
+        points = code_points(text)
+        symbols = self._first[points]
+        if len(symbols) and symbols.max() > SINGLE:
+            symbols = self._map[points]
+            symbols = symbols[symbols > 0]
+        return np.append(symbols, np.uint8(END))
 
     def __getstate__(self):
-        return {k: v for k, v in vars(self).items() if k != "_map"}
+        return {k: v for k, v in vars(self).items() if k not in ("_map", "_first")}
 
 
 def _characters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +177,6 @@ class Tree:
                 at = shorter(at)
             with np.errstate(divide="ignore"):
                 self.logs[i] = np.log10(chance[at])
-        self.logs[:, RARE] -= np.log10(alphabet.rare)
         self.logs[:, PAD] = 0
         self.moves, self.logs = self.moves.reshape(-1), self.logs.reshape(-1)
 

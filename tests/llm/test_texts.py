@@ -200,6 +200,18 @@ def test_language_model_scores(spark, odd):
     assert tree.score([PROSE * 9])[0] > tree.score([PROSE[::-1] * 9])[0]
 
 
+def test_rare_characters_are_told_apart():
+    """More characters than symbols, some of them never seen: different texts have different symbols."""
+    common = {c: 20_000 - c for c in range(0x4E00, 0x4E00 - 9000, -1)}
+    alphabet = suffix_tree_lm.Alphabet(common)
+    every = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000 and not 65 <= c <= 90]
+    spelled = {alphabet.codes(chr(c)).tobytes() for c in every[::7]}
+    assert len(spelled) == len(every[::7])
+    whole = {s[:-1] for s in spelled}
+    assert not any(s[:i] in whole for s in whole for i in range(1, len(s)))
+    assert alphabet.codes("Ab").tobytes() == alphabet.codes("a").tobytes()[:-1] + alphabet.codes("b").tobytes()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_overlaps_with_known_spans_match_brute_force(seed):
     draw = random.Random(seed)
