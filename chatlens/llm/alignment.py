@@ -41,6 +41,8 @@ RANGE = 1 << 15
 FAN = 16
 #: Characters that are aligned at a time.
 CHARS = 1 << 18
+#: Documents that go to a worker at a time, as both tokenizers and their words need its memory.
+BATCH = 500
 #: New words after which a worker forgets those that did not return.
 WORDS = 150_000
 #: Pairs of ids whose counts are sent to the tasks, the commonest first. The others are joined.
@@ -326,5 +328,5 @@ def compared(alignment: DataFrame, counts: DataFrame) -> DataFrame:
 
 def alignment_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well the byte-level and the piece vocabulary agree on every document."""
-    alignment = staged(aligned(documents(spark, base_dir, "doc_id", "text"), read_tokenizers()), "aligned")
+    alignment = staged(aligned(documents(spark, base_dir, "doc_id", "text"), read_tokenizers()), "aligned", BATCH)
     return compared(alignment, pair_counts(alignment))
