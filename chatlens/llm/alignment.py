@@ -41,7 +41,8 @@ RANGE = 1 << 15
 FAN = 16
 #: Characters that are aligned at a time.
 CHARS = 1 << 18
-#: Documents that go to a worker at a time, as both tokenizers and their words need its memory.
+#: Documents that go to a worker at a time, as texts or as tokens, which take as much memory: the tokenizers, their
+#: words and the counts of pairs need it themselves.
 BATCH = 500
 #: New words after which a worker forgets those that did not return.
 WORDS = 150_000
@@ -184,7 +185,7 @@ def _aligned_long(docs: DataFrame, tokenizers: Tokenizers, key: str) -> DataFram
     parts = parts.withColumn("text", F.when(F.col("part") > 0, F.substr("text", F.lit(2))).otherwise(F.col("text")))
     found = staged(parts.repartition("row", "part").mapInArrow(
         partial(_fragments, tokenizers=tokenizers, width=RANGE),
-        f"row long, {key}, part int, number int, ok boolean, {FRAGMENT}"), "fragments")
+        f"row long, {key}, part int, number int, ok boolean, {FRAGMENT}"), "fragments", BATCH)
     order = Window.partitionBy("row").orderBy("part", "number")
     places = found.select("row", "part", "number", (F.row_number().over(order) - 1).alias("place"))
     level, last = found.join(places, ["row", "part", "number"]), places.agg(F.max("place")).first()[0] or 0
@@ -258,7 +259,7 @@ def pair_counts(alignment: DataFrame) -> DataFrame:
     """Every pair of ids that is linked anywhere (``a_id``, ``b_id``; ``pair`` is both in one number), in how many
     documents (``docs``), and whether no other pair of its ``a_id`` is in more (``best``)."""
     counts = staged(alignment.mapInArrow(_pairs, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs")).select(
-        "pair", F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(PAIR - 1).cast("int").alias("b_id"), "docs"), "pairs")
+        "pair", F.shiftright("pair", 32).cast("int").alias("a_id"), F.col("pair").bitwiseAND(PAIR - 1).cast("int").alias("b_id"), "docs"), "pairs", BATCH)
     # One row per id of the first vocabulary.
     top = counts.groupBy("a_id").agg(F.max("docs").alias("top"))
     return counts.join(F.broadcast(top), "a_id").withColumn("best", F.col("docs") == F.col("top")).drop("top")
@@ -316,7 +317,7 @@ def compared(alignment: DataFrame, counts: DataFrame) -> DataFrame:
     found = staged(alignment.mapInArrow(
         partial(_scored, pairs=pairs, docs=docs, best=best),
         f"{key}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string, "
-        "rare array<long>, times array<long>").withColumn("row", F.monotonically_increasing_id()), "scored")
+        "rare array<long>, times array<long>").withColumn("row", F.monotonically_increasing_id()), "scored", BATCH)
     rare = found.select("row", F.explode(F.arrays_zip("rare", "times")).alias("link")).select(
         "row", F.col("link.rare").alias("pair"), "link.times")
     more = rare.join(counts, "pair").groupBy("row").agg(

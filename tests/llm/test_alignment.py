@@ -99,3 +99,22 @@ def test_any_ranges_compose_to_the_whole(spark):
 def test_empty_table(spark, tokenizers):
     found = alignment.aligned(spark.createDataFrame([], "doc_id long, text string"), tokenizers)
     assert alignment.compared(found, alignment.pair_counts(found)).collect() == []
+
+
+def test_workers_get_few_documents_at_a_time(spark, tokenizers, monkeypatch):
+    """Tokens of many documents take as much memory as their texts, so every step over them gets few rows at a time."""
+    def limited(step):
+        def checked(batches, **options):
+            def few():
+                for batch in batches:
+                    assert batch.num_rows <= 2
+                    yield batch
+            return step(few(), **options)
+        return checked
+
+    monkeypatch.setattr(alignment, "BATCH", 2)
+    for name in ("_pairs", "_scored"):
+        monkeypatch.setattr(alignment, name, limited(getattr(alignment, name)))
+    docs = spark.createDataFrame([(i, "some words") for i in range(9)], "doc_id long, text string").coalesce(1)
+    found = alignment.staged(alignment.aligned(docs, tokenizers), "aligned", alignment.BATCH).coalesce(1)
+    assert alignment.compared(found, alignment.pair_counts(found)).count() == 9
